@@ -140,7 +140,7 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 
 # ---------------------------------------------------------- default rules
 
-def _rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
+def rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
              spec: DimensionSpec, hot: list | None) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_o`` marks
     former open versions and ``_next`` the following version's id."""
@@ -182,7 +182,7 @@ def chain_versions(history: DataFrame, raw: DataFrame, batches: DataFrame | None
     """The versions a load of ``batches`` writes: each changed brand's former
     open version plus its real changes, re-chained. Unchanged brands give
     nothing."""
-    r = _rechain(history, raw, batches, spec, hot)
+    r = rechain(history, raw, batches, spec, hot)
     return r.where(~(F.col("_o") & F.col("_next").isNull())).select(*spec.history_columns)
 
 
@@ -193,7 +193,7 @@ def scd2_load(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
     Closed versions stream through with a filter; the open set and the new
     captures go through the windows and come out re-chained.
     """
-    r = _rechain(history, raw, batches, spec, hot).select(*spec.history_columns)
+    r = rechain(history, raw, batches, spec, hot).select(*spec.history_columns)
     return closed_versions(history, spec).select(*spec.history_columns).unionByName(r)
 
 
@@ -217,26 +217,35 @@ def scd2_catch_up(history: DataFrame, raw: DataFrame, pending: DataFrame,
 def history_full_rebuild(raw: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
     """The whole history from the raw feed alone, starting empty."""
     empty = raw.sparkSession.createDataFrame([], HISTORY_SCHEMA)
-    return _rechain(empty, raw, None, spec, None).select(*spec.history_columns)
+    return rechain(empty, raw, None, spec, None).select(*spec.history_columns)
 
 
 # -------------------------------------------------------------- SQL rules
 
-def _rechain_sql_mode(opens: DataFrame, conformed: DataFrame, spec: DimensionSpec) -> DataFrame:
+def rechain_sql_mode(opens: DataFrame, conformed: DataFrame, spec: DimensionSpec,
+                     hot: list | None = None) -> DataFrame:
     """Open set after one batch by the script's rules, plus the rows it closed.
 
     Every open version takes part; brands without a change come out as they
     went in. ``_n`` marks new rows, ``_next`` the following version's id.
+    The open set is read once: a first window (open version ordered first)
+    compares each capture with the brand's open version, a second chains
+    the open version and the changes by version id.
     """
-    key, vid, upd = spec.natural_key, spec.version_id, spec.updated
-    new = detect_changes(conformed, opens, spec)
+    key, vid, upd, sk = spec.natural_key, spec.version_id, spec.updated, spec.surrogate_key
     cand = (opens.withColumn("_n", F.lit(False))
-            .unionByName(new.withColumn("_n", F.lit(True))))
-    seq = scan_key_sequence(cand, key, vid, prev=[spec.surrogate_key], nxt=[upd])
+            .unionByName(conformed.withColumn("_n", F.lit(True))))
+    cand = cand.withColumn("_ord", F.when(F.col("_n"), F.col(vid))
+                           .otherwise(F.col(vid) - F.lit(1 << 62)))
+    w1 = scan_key_sequence(cand, key, "_ord", first=["_n", *spec.tracked], hot=hot)
+    open_first = ~F.col("first__n")
+    same_as_open = open_first & same_state("first_", "", spec.tracked)
+    kept = (w1.where(~F.col("_n") | ~same_as_open)
+            .select(*spec.history_columns, "_n"))
+    seq = scan_key_sequence(kept, key, vid, prev=[sk], nxt=[upd], hot=hot)
     first = F.col(f"prev_{vid}").isNull()
     cols = {
-        spec.surrogate_key: F.when(first, F.col(spec.surrogate_key))
-        .otherwise(F.col(f"prev_{spec.surrogate_key}")),
+        sk: F.when(first, F.col(sk)).otherwise(F.col(f"prev_{sk}")),
         spec.valid_from: F.when(first & F.col("_n"), F.col(spec.created))
         .otherwise(F.col(spec.valid_from)),
         spec.valid_to: F.when(F.col(f"next_{vid}").isNull(), spec.open_end_lit())
@@ -253,38 +262,58 @@ def conformed_batch(raw: DataFrame, batch: DataFrame, spec: DimensionSpec = BRAN
 def chain_versions_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                             spec: DimensionSpec = BRAND) -> DataFrame:
     """Rows the script inserts for one batch: taken-out open versions and new rows."""
-    r = _rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
+    r = rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
     return r.where(F.col("_n") | F.col("_next").isNotNull()).select(*spec.history_columns)
 
 
 def scd2_apply_batch_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                               spec: DimensionSpec = BRAND) -> DataFrame:
     """The whole history after one batch by the original script's rules."""
-    r = _rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
+    r = rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
     return closed_versions(history, spec).unionByName(r.select(*spec.history_columns))
 
 
 def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterable[int],
-                           spec: DimensionSpec = BRAND, checkpoint=None) -> DataFrame:
+                           spec: DimensionSpec = BRAND, checkpoint=None,
+                           checkpoint_every: int = 2) -> DataFrame:
     """Apply the script's one-batch load to each batch in ascending order.
 
     Batch boundaries matter under these rules, so this loops. Only the open
     set is carried from batch to batch: closed versions never change, so each
     step reads the open set and one batch of captures, whatever the size of
-    the history. Each step's output is checkpointed to cut the lineage.
+    the history. Every ``checkpoint_every`` steps the state is checkpointed
+    to cut the lineage; hot brands are counted once for all steps.
     """
     spark = history.sparkSession
     if checkpoint is None:
         from dimflow.plans.runtime import reliable_checkpoint
         checkpoint = reliable_checkpoint
+    ids = sorted({int(x) for x in batch_ids})
     parts = [closed_versions(history, spec).select(*spec.history_columns)]
     opens = open_versions(history, spec).select(*spec.history_columns)
-    for b in sorted({int(x) for x in batch_ids}):
+    if not ids:
+        return opens.unionByName(parts[0])
+    all_batches = spark.createDataFrame([(b,) for b in ids], "dw_batch_id int")
+    hot = hot_keys(batch_rows(raw, all_batches, spec), spec.raw_key)
+    pending_closed = []
+    for i, b in enumerate(ids, 1):
         one = spark.createDataFrame([(b,)], "dw_batch_id int")
-        state = checkpoint(_rechain_sql_mode(opens, conformed_batch(raw, one, spec), spec)
-                           .select(*spec.history_columns))
-        opens = open_versions(state, spec)
-        parts.append(closed_versions(state, spec))
+        state = (rechain_sql_mode(opens, conformed_batch(raw, one, spec), spec, hot)
+                 .select(*spec.history_columns))
+        if i % checkpoint_every == 0 or i == len(ids):
+            # The closed rows of the steps since the last checkpoint ride along,
+            # so one write cuts the lineage of both.
+            closed_now = closed_versions(state, spec)
+            for c in pending_closed:
+                closed_now = closed_now.unionByName(c)
+            both = checkpoint(open_versions(state, spec).withColumn("_open", F.lit(True))
+                              .unionByName(closed_now.withColumn("_open", F.lit(False))))
+            opens = both.where(F.col("_open")).drop("_open")
+            parts.append(both.where(~F.col("_open")).drop("_open"))
+            pending_closed = []
+        else:
+            opens = open_versions(state, spec)
+            pending_closed.append(closed_versions(state, spec))
     out = opens
     for part in parts:
         out = out.unionByName(part)
