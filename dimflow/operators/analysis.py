@@ -13,7 +13,7 @@ from dimflow.functions.columns import differs, lifetime_seconds, same_state, sta
 from dimflow.operators.sequence import scan_key_sequence
 from dimflow.spec import BRAND, DimensionSpec
 
-# NULL stand-ins of the original change test, per tracked attribute.
+# NULL stand-ins of the legacy change test, per tracked attribute.
 LEGACY_NULL_STANDINS = {
     "brand_name": "'-1'",
     "ups_account_number": "'0'",
@@ -158,7 +158,7 @@ def history_compaction(history: DataFrame, spec: DimensionSpec = BRAND) -> DataF
 def fingerprint_blind_changes(history: DataFrame, spec: DimensionSpec = BRAND,
                               standins: dict | None = None) -> DataFrame:
     """Consecutive versions that differ, but look equal once NULLs become the
-    original change test's stand-ins."""
+    legacy change test's stand-ins."""
     standins = standins or LEGACY_NULL_STANDINS
     vid = spec.version_id
     p = with_predecessor(history, spec.tracked, spec).where(F.col(f"prev_{vid}").isNotNull())

@@ -20,7 +20,7 @@ repeats, chaining). Every open version takes part, so unchanged ones come
 out exactly as they went in; closed versions never change and bypass the
 windows. The windows are skew-safe (see :mod:`dimflow.operators.sequence`).
 
-The ``*_sql_mode`` functions reproduce the original one-batch script
+The ``*_sql_mode`` functions reproduce the legacy warehouse's one-batch SQL load
 instead: a capture is compared with the open version only, the surrogate key
 passes along one step, and bad rows and replays are kept.
 """
@@ -224,7 +224,7 @@ def history_full_rebuild(raw: DataFrame, spec: DimensionSpec = BRAND) -> DataFra
 
 def rechain_sql_mode(opens: DataFrame, conformed: DataFrame, spec: DimensionSpec,
                      hot: list | None = None) -> DataFrame:
-    """Open set after one batch by the script's rules, plus the rows it closed.
+    """Open set after one batch by the legacy SQL load's rules, plus the rows it closed.
 
     Every open version takes part; brands without a change come out as they
     went in. ``_n`` marks new rows, ``_next`` the following version's id.
@@ -261,14 +261,14 @@ def conformed_batch(raw: DataFrame, batch: DataFrame, spec: DimensionSpec = BRAN
 
 def chain_versions_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                             spec: DimensionSpec = BRAND) -> DataFrame:
-    """Rows the script inserts for one batch: taken-out open versions and new rows."""
+    """Rows the legacy SQL load inserts for one batch: taken-out open versions and new rows."""
     r = rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
     return r.where(F.col("_n") | F.col("_next").isNotNull()).select(*spec.history_columns)
 
 
 def scd2_apply_batch_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                               spec: DimensionSpec = BRAND) -> DataFrame:
-    """The whole history after one batch by the original script's rules."""
+    """The whole history after one batch by the legacy SQL load's rules."""
     r = rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
     return closed_versions(history, spec).unionByName(r.select(*spec.history_columns))
 
@@ -276,7 +276,7 @@ def scd2_apply_batch_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFra
 def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterable[int],
                            spec: DimensionSpec = BRAND, checkpoint=None,
                            checkpoint_every: int = 2) -> DataFrame:
-    """Apply the script's one-batch load to each batch in ascending order.
+    """Apply the legacy SQL load's one-batch rules to each batch in ascending order.
 
     Batch boundaries matter under these rules, so this loops. Only the open
     set is carried from batch to batch: closed versions never change, so each

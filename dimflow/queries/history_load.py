@@ -77,13 +77,13 @@ def scd2_catch_up(spark, tables_dir) -> DataFrame:
 
 
 def scd2_apply_batch_sql_mode(spark, tables_dir, batch: int | None = None) -> DataFrame:
-    """One batch by the original script's rules, defects included."""
+    """One batch by the legacy SQL load's rules, defects included."""
     raw, hist, audit = _tables(spark, tables_dir)
     return H.scd2_apply_batch_sql_mode(hist, raw, _batch(spark, audit, batch))
 
 
 def scd2_catch_up_sql_mode(spark, tables_dir) -> DataFrame:
-    """Every pending batch, one at a time, by the original script's rules."""
+    """Every pending batch, one at a time, by the legacy SQL load's rules."""
     raw, hist, audit = _tables(spark, tables_dir)
     return H.scd2_catch_up_sql_mode(hist, raw, pending_batch_ids(audit))
 

@@ -69,7 +69,7 @@ def history_compaction(spark, tables_dir) -> DataFrame:
 
 
 def fingerprint_blind_changes(spark, tables_dir) -> DataFrame:
-    """Real changes the original NULL stand-ins would have hidden."""
+    """Real changes the legacy NULL stand-ins would have hidden."""
     return AN.fingerprint_blind_changes(_hist(spark, tables_dir))
 
 
