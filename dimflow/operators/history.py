@@ -103,25 +103,33 @@ def versions_to_close(history: DataFrame, changes: DataFrame, spec: DimensionSpe
 
 # ------------------------------------------------------ bad rows (window 1)
 
-def _open_info(history: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per brand with an open version: its batch and latest ``updated_at``."""
-    return (open_versions(history, spec).groupBy(spec.natural_key)
-            .agg(F.max(spec.batch).alias("_open_batch"), F.max(spec.updated).alias("_open_upd"))
-            .withColumnRenamed(spec.natural_key, spec.raw_key))
-
-
-def _judged(rows: DataFrame, history: DataFrame, spec: DimensionSpec, hot: list) -> DataFrame:
-    """Raw rows with ``_copy`` (a repeated delivery), ``reason`` (bad, else
-    NULL) and ``_open_batch``; one window per brand ordered by version id."""
-    v, k, upd = spec.raw_version, spec.raw_key, spec.updated
-    j = rows.join(_open_info(history, spec), k, "left")
-    seq = scan_key_sequence(j, k, v, prev=[spec.raw_batch], max_before=[upd], hot=hot)
-    limit = F.greatest(F.col(f"max_before_{upd}"), F.col("_open_upd"))
+OPEN_FIRST = 1 << 62  # subtracted from an open version's id so it sorts first
+
+
+def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list) -> DataFrame:
+    """Open versions and conformed raw rows in one sequence per brand.
+
+    Open versions sort before every capture, so one window gives each
+    capture its earlier captures' latest ``updated_at`` (open versions
+    included), the open version's batch (for replays) and whether it repeats
+    the preceding delivery. Adds ``_o``, ``_copy``, ``_open_batch`` and
+    ``reason`` (bad, else NULL); the rows keep the history's columns.
+    """
+    key, vid, upd = spec.natural_key, spec.version_id, spec.updated
+    u = (open_versions(history, spec).select(*spec.history_columns).withColumn("_o", F.lit(True))
+         .unionByName(conform(rows, spec).withColumn("_o", F.lit(False))))
+    u = u.withColumns({
+        "_ord": F.when(F.col("_o"), F.col(vid) - F.lit(OPEN_FIRST)).otherwise(F.col(vid)),
+        "_ob": F.when(F.col("_o"), F.col(spec.batch)),
+    })
+    seq = scan_key_sequence(u, key, "_ord", prev=["_o"], max_before=[upd, "_ob"], hot=hot)
     reason = (F.when(F.col(upd).isNull(), F.lit("null_updated_at"))
-              .when(F.col(upd) <= limit, F.lit("not_later")))
-    return seq.select(*rows.columns, "_open_batch",
-                      F.coalesce(F.col(f"prev_{v}") == F.col(v), F.lit(False)).alias("_copy"),
-                      reason.alias("reason"))
+              .when(F.col(upd) <= F.col(f"max_before_{upd}"), F.lit("not_later")))
+    return seq.select(*spec.history_columns, "_o",
+                      (~F.col("_o") & F.coalesce(F.col("prev__ord") == F.col("_ord"), F.lit(False)))
+                      .alias("_copy"),
+                      F.col("max_before__ob").alias("_open_batch"),
+                      F.when(~F.col("_o"), reason).alias("reason"))
 
 
 def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND,
@@ -133,26 +141,32 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
     """
     if hot is None:
         hot = hot_keys(rows, spec.raw_key)
-    j = _judged(rows, history, spec, hot)
+    j = _judged(history, rows, spec, hot)
     return (j.where(~F.col("_copy") & F.col("reason").isNotNull())
-            .select(spec.raw_version, spec.raw_key, spec.raw_batch, spec.updated, "reason"))
+            .select(F.col(spec.version_id).alias(spec.raw_version),
+                    F.col(spec.natural_key).alias(spec.raw_key),
+                    F.col(spec.batch).alias(spec.raw_batch), spec.updated, "reason"))
 
 
 # ---------------------------------------------------------- default rules
 
 def rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
-             spec: DimensionSpec, hot: list | None) -> DataFrame:
+            spec: DimensionSpec, hot: list | None) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_o`` marks
-    former open versions and ``_next`` the following version's id."""
+    former open versions and ``_next`` the following version's id.
+
+    All three windows partition by the natural key, so the plan shuffles
+    once; the later windows only re-sort within partitions.
+    """
     key, vid, upd = spec.natural_key, spec.version_id, spec.updated
     rows = batch_rows(raw, batches, spec)
     if hot is None:
         hot = hot_keys(rows, spec.raw_key)
-    j = _judged(rows, history, spec, hot)
-    good = j.where(~F.col("_copy") & F.col("reason").isNull()
-                   & (F.col("_open_batch").isNull() | (F.col(spec.raw_batch) > F.col("_open_batch"))))
-    cand = (open_versions(history, spec).withColumn("_o", F.lit(True))
-            .unionByName(conform(good, spec).withColumn("_o", F.lit(False))))
+    j = _judged(history, rows, spec, hot)
+    cand = j.where(F.col("_o") | (~F.col("_copy") & F.col("reason").isNull()
+                                  & (F.col("_open_batch").isNull()
+                                     | (F.col(spec.batch) > F.col("_open_batch")))))
+    cand = cand.select(*spec.history_columns, "_o")
 
     seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), hot=hot)
     kept = (seq.where(F.col("_o") | F.col(f"prev_{vid}").isNull()
