@@ -151,12 +151,15 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 # ---------------------------------------------------------- default rules
 
 def rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
-            spec: DimensionSpec, hot: list | None) -> DataFrame:
+            spec: DimensionSpec, hot: list | None, with_bad: bool = False) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_o`` marks
     former open versions and ``_next`` the following version's id.
 
     All three windows partition by the natural key, so the plan shuffles
-    once; the later windows only re-sort within partitions.
+    once; the later windows only re-sort within partitions. With
+    ``with_bad`` the bad captures come along too (conformed, with their
+    ``reason``; ``reason`` is NULL on every other row), so a job can write
+    the load and its quarantine in one pass.
     """
     key, vid, upd = spec.natural_key, spec.version_id, spec.updated
     rows = batch_rows(raw, batches, spec)
@@ -186,9 +189,14 @@ def rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
         spec.valid_to: (F.when(F.col(f"next_{vid}").isNull(), spec.open_end_lit())
                         .otherwise(F.col(f"next_{upd}") - spec.tick())),
     }
-    return seq2.select(*[(cols[c] if c in cols else F.col(c)).alias(c)
-                         for c in spec.history_columns],
-                       "_o", F.col(f"next_{vid}").alias("_next"))
+    out = seq2.select(*[(cols[c] if c in cols else F.col(c)).alias(c)
+                        for c in spec.history_columns],
+                      "_o", F.col(f"next_{vid}").alias("_next"))
+    if not with_bad:
+        return out
+    bad = (j.where(~F.col("_copy") & F.col("reason").isNotNull())
+           .select(*spec.history_columns, "_o", F.lit(None).cast("long").alias("_next"), "reason"))
+    return out.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
 def chain_versions(history: DataFrame, raw: DataFrame, batches: DataFrame | None,

@@ -20,7 +20,7 @@ from dimflow.operators import batches as B
 from dimflow.operators import current as C
 from dimflow.operators import history as H
 from dimflow.operators.sequence import hot_keys
-from dimflow.plans.warehouse import Warehouse, run_tag
+from dimflow.plans.warehouse import Warehouse
 from dimflow.sources import change_files as CF
 
 
@@ -43,7 +43,7 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
 
     All pending batches go through one pass and one write; each batch gets
     its own ``start`` row, ``end`` mark and end time. Bad rows are
-    quarantined with their reason.
+    quarantined with their reason inside the run's folder (``kind=bad``).
     """
     spark, spec = wh.spark, wh.spec
     audit = wh.audit()
@@ -57,13 +57,11 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
 
     history, raw = wh.history(), wh.raw()
     batches = spark.createDataFrame([(b,) for b in pending], "dw_batch_id int")
-    rows = H.batch_rows(raw, batches, spec)
-    hot = hot_keys(rows, spec.raw_key)
-    tag = run_tag(max(pending), start)
-    bad = H.bad_change_rows(rows, history, spec, hot)
-    wh.append_quarantine("history", bad.withColumn("run", F.lit(tag)))
-    _step(stop_after, "quarantine")
-    wh.write_history_run(H.rechain(history, raw, batches, spec, hot), max(pending), start)
+    hot = hot_keys(H.batch_rows(raw, batches, spec), spec.raw_key)
+    # One pass writes the open set, the newly closed versions and the
+    # quarantined captures with their reason.
+    wh.write_history_run(H.rechain(history, raw, batches, spec, hot, with_bad=True),
+                         max(pending), start)
     _step(stop_after, "write")
 
     wh.commit_audit(A.audit_complete(wh.audit(), runs))

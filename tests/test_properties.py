@@ -95,7 +95,7 @@ def test_csv_export_one_file_and_format(spark, sf0001):
     assert Counter(lines) == Counter(w[0] for w in want)
 
 
-@pytest.mark.parametrize("stop", ["start", "quarantine", "write", "complete"])
+@pytest.mark.parametrize("stop", ["start", "write", "complete"])
 def test_history_job_restart_ends_in_same_tables(spark, sf0001, stop):
     clean = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="wh-"))
     expected = spark_rows(jobs.run_history_job(clean, "2024-07-01 00:00:00", "2024-07-01 00:05:00"))
@@ -110,3 +110,5 @@ def test_history_job_restart_ends_in_same_tables(spark, sf0001, stop):
     assert ends.count() == ends.select("id_batch").distinct().count()
     # A second run has nothing pending and changes nothing.
     assert spark_rows(jobs.run_history_job(wh)) == expected
+    bad = wh.quarantined_captures()
+    assert bad is not None and bad.where(F.col("reason").isNull()).count() == 0
