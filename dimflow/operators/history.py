@@ -244,25 +244,26 @@ def history_full_rebuild(raw: DataFrame, spec: DimensionSpec = BRAND) -> DataFra
 
 # -------------------------------------------------------------- SQL rules
 
-def rechain_sql_mode(opens: DataFrame, conformed: DataFrame, spec: DimensionSpec,
+def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec,
                      hot: list | None = None) -> DataFrame:
     """Open set after one batch by the legacy SQL load's rules, plus the rows it closed.
 
-    Every open version takes part; brands without a change come out as they
-    went in. ``_n`` marks new rows, ``_next`` the following version's id.
-    The open set is read once: a first window (open version ordered first)
-    compares each capture with the brand's open version, a second chains
-    the open version and the changes by version id.
+    ``rows`` are the batch's raw rows (repeated deliveries allowed). Every
+    open version takes part; brands without a change come out as they went
+    in. ``_n`` marks new rows, ``_next`` the following version's id. One
+    shuffle: a first window (open version ordered first) drops repeated
+    deliveries and compares each capture with the brand's open version, a
+    second chains the open version and the changes by version id.
     """
     key, vid, upd, sk = spec.natural_key, spec.version_id, spec.updated, spec.surrogate_key
-    cand = (opens.withColumn("_n", F.lit(False))
-            .unionByName(conformed.withColumn("_n", F.lit(True))))
+    cand = (opens.select(*spec.history_columns).withColumn("_n", F.lit(False))
+            .unionByName(conform(rows, spec).withColumn("_n", F.lit(True))))
     cand = cand.withColumn("_ord", F.when(F.col("_n"), F.col(vid))
-                           .otherwise(F.col(vid) - F.lit(1 << 62)))
-    w1 = scan_key_sequence(cand, key, "_ord", first=["_n", *spec.tracked], hot=hot)
-    open_first = ~F.col("first__n")
-    same_as_open = open_first & same_state("first_", "", spec.tracked)
-    kept = (w1.where(~F.col("_n") | ~same_as_open)
+                           .otherwise(F.col(vid) - F.lit(OPEN_FIRST)))
+    w1 = scan_key_sequence(cand, key, "_ord", prev=["_n"], first=["_n", *spec.tracked], hot=hot)
+    copy = F.coalesce(F.col("prev__ord") == F.col("_ord"), F.lit(False))
+    same_as_open = ~F.col("first__n") & same_state("first_", "", spec.tracked)
+    kept = (w1.where(~F.col("_n") | (~copy & ~same_as_open))
             .select(*spec.history_columns, "_n"))
     seq = scan_key_sequence(kept, key, vid, prev=[sk], nxt=[upd], hot=hot)
     first = F.col(f"prev_{vid}").isNull()
@@ -284,14 +285,14 @@ def conformed_batch(raw: DataFrame, batch: DataFrame, spec: DimensionSpec = BRAN
 def chain_versions_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                             spec: DimensionSpec = BRAND) -> DataFrame:
     """Rows the legacy SQL load inserts for one batch: taken-out open versions and new rows."""
-    r = rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
+    r = rechain_sql_mode(open_versions(history, spec), batch_rows(raw, batch, spec), spec)
     return r.where(F.col("_n") | F.col("_next").isNotNull()).select(*spec.history_columns)
 
 
 def scd2_apply_batch_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                               spec: DimensionSpec = BRAND) -> DataFrame:
     """The whole history after one batch by the legacy SQL load's rules."""
-    r = rechain_sql_mode(open_versions(history, spec), conformed_batch(raw, batch, spec), spec)
+    r = rechain_sql_mode(open_versions(history, spec), batch_rows(raw, batch, spec), spec)
     return closed_versions(history, spec).unionByName(r.select(*spec.history_columns))
 
 
@@ -319,9 +320,9 @@ def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterab
     hot = hot_keys(batch_rows(raw, all_batches, spec), spec.raw_key)
     pending_closed = []
     for i, b in enumerate(ids, 1):
-        one = spark.createDataFrame([(b,)], "dw_batch_id int")
-        state = (rechain_sql_mode(opens, conformed_batch(raw, one, spec), spec, hot)
-                 .select(*spec.history_columns))
+        # A literal batch filter reaches the scan; no per-step broadcast.
+        rows = raw.where(F.col(spec.raw_batch) == F.lit(b))
+        state = (rechain_sql_mode(opens, rows, spec, hot).select(*spec.history_columns))
         if i % checkpoint_every == 0 or i == len(ids):
             # The closed rows of the steps since the last checkpoint ride along,
             # so one write cuts the lineage of both.

@@ -95,34 +95,34 @@ def surrogate_key_lookup_as_of(facts: DataFrame, history: DataFrame, key: str, a
     Facts and versions of a brand are merged into one time-ordered sequence
     (versions before facts at equal times); each fact takes the latest
     version that started at or before it and keeps its key if the fact also
-    lies within that version's end. One skew-safe window, no range join.
+    lies within that version's end. One skew-safe window, no range join; the
+    facts' own columns ride through the window, so nothing is joined back.
     The result equals the largest-id containing version whenever a brand's
     intervals do not overlap.
     """
     nk, vid, sk = spec.natural_key, spec.version_id, spec.surrogate_key
     f, t = spec.valid_from, spec.valid_to
+    fact_cols = facts.columns
     micros = micros_between(ts_literal("1970-01-01 00:00:00"), F.col("_t"))
+    vstruct = F.struct(F.col(f).alias("from_time"), F.col(vid).alias("vid"),
+                       F.col(t).alias("to_time"), F.col(sk).alias("sk"))
     vers = (history.where(F.col(f).isNotNull() & F.col(t).isNotNull())
-            .select(F.col(nk).alias("_k"), F.col(f).alias("_t"),
-                    F.struct(F.col(f).alias("from_time"), F.col(vid).alias("vid"),
-                             F.col(t).alias("to_time"), F.col(sk).alias("sk")).alias("_v"),
-                    F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_fid")))
+            .select(F.col(nk).alias("_k"), F.col(f).alias("_t"), vstruct.alias("_v"),
+                    F.lit(0).alias("_kind"),
+                    *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols]))
     fa = facts.select(F.col(key).alias("_k"), F.col(at).alias("_t"),
                       F.lit(None).cast(vers.schema["_v"].dataType).alias("_v"),
-                      F.lit(1).alias("_kind"), F.col("_fid"))
+                      F.lit(1).alias("_kind"), *fact_cols)
     u = vers.unionByName(fa).withColumn("_ord", micros * 2 + F.col("_kind"))
     s = scan_key_sequence(u, "_k", "_ord", max_before=["_v"])
     c = F.col("max_before__v")
     hit = F.when(c.isNotNull() & (F.col("_t") <= c["to_time"]), c["sk"])
-    return s.where(F.col("_kind") == 1).select("_fid", hit.alias(sk))
+    return s.where(F.col("_kind") == 1).select(*fact_cols, hit.alias(sk))
 
 
 def lookup_raw_surrogate_keys(raw: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
     """Raw captures as stand-in facts: the surrogate key valid at ``updated_at``."""
     facts = (raw.where(F.col(spec.updated).isNotNull())
              .dropDuplicates([spec.raw_version])
-             .select(spec.raw_version, spec.raw_key, spec.updated)
-             .withColumn("_fid", F.col(spec.raw_version)))
-    keys = surrogate_key_lookup_as_of(facts, history, spec.raw_key, spec.updated, spec)
-    return (facts.join(keys, "_fid")
-            .select(spec.raw_version, spec.raw_key, spec.updated, spec.surrogate_key))
+             .select(spec.raw_version, spec.raw_key, spec.updated))
+    return surrogate_key_lookup_as_of(facts, history, spec.raw_key, spec.updated, spec)
