@@ -40,19 +40,23 @@ from dimflow.spec import BRAND, DimensionSpec
 
 # ---------------------------------------------------------------- inputs
 
-def batch_rows(raw: DataFrame, batches: DataFrame | None, spec: DimensionSpec = BRAND) -> DataFrame:
+def batch_rows(raw: DataFrame, batches, spec: DimensionSpec = BRAND) -> DataFrame:
     """Raw rows of the given batches (all when ``batches`` is None), copies kept.
 
-    ``batches`` is a small frame with a ``dw_batch_id`` column, bounded by the
-    run log; it is broadcast, so a feed partitioned by batch is pruned.
+    ``batches`` is a list of batch ids or a small frame with a ``dw_batch_id``
+    column; both are bounded by the run log. A list becomes an ``IN`` filter
+    that reaches the scan (static partition pruning on a feed partitioned by
+    batch); a frame is broadcast into a semi-join (dynamic pruning).
     """
     if batches is None:
         return raw
+    if isinstance(batches, (list, tuple, set)):
+        return raw.where(F.col(spec.raw_batch).isin(sorted({int(b) for b in batches})))
     b = batches.select(F.col("dw_batch_id").alias(spec.raw_batch)).distinct()
     return raw.join(F.broadcast(b), spec.raw_batch, "left_semi")
 
 
-def captures_of(raw: DataFrame, batches: DataFrame | None, spec: DimensionSpec = BRAND) -> DataFrame:
+def captures_of(raw: DataFrame, batches: "list[int] | DataFrame | None", spec: DimensionSpec = BRAND) -> DataFrame:
     """Distinct captures of the given batches; copies share a version id."""
     return batch_rows(raw, batches, spec).dropDuplicates([spec.raw_version])
 
@@ -150,7 +154,7 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 
 # ---------------------------------------------------------- default rules
 
-def rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
+def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
             spec: DimensionSpec, hot: list | None, with_bad: bool = False) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_o`` marks
     former open versions and ``_next`` the following version's id.
@@ -199,7 +203,7 @@ def rechain(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
     return out.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
-def chain_versions(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
+def chain_versions(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
                    spec: DimensionSpec = BRAND, hot: list | None = None) -> DataFrame:
     """The versions a load of ``batches`` writes: each changed brand's former
     open version plus its real changes, re-chained. Unchanged brands give
@@ -208,7 +212,7 @@ def chain_versions(history: DataFrame, raw: DataFrame, batches: DataFrame | None
     return r.where(~(F.col("_o") & F.col("_next").isNull())).select(*spec.history_columns)
 
 
-def scd2_load(history: DataFrame, raw: DataFrame, batches: DataFrame | None,
+def scd2_load(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
               spec: DimensionSpec = BRAND, hot: list | None = None) -> DataFrame:
     """The whole history after loading ``batches`` in one pass.
 
@@ -316,8 +320,7 @@ def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterab
     opens = open_versions(history, spec).select(*spec.history_columns)
     if not ids:
         return opens.unionByName(parts[0])
-    all_batches = spark.createDataFrame([(b,) for b in ids], "dw_batch_id int")
-    hot = hot_keys(batch_rows(raw, all_batches, spec), spec.raw_key)
+    hot = hot_keys(batch_rows(raw, ids, spec), spec.raw_key)
     pending_closed = []
     for i, b in enumerate(ids, 1):
         # A literal batch filter reaches the scan; no per-step broadcast.

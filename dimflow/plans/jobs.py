@@ -56,7 +56,7 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
     _step(stop_after, "start")
 
     history, raw = wh.history(), wh.raw()
-    batches = spark.createDataFrame([(b,) for b in pending], "dw_batch_id int")
+    batches = pending
     hot = hot_keys(H.batch_rows(raw, batches, spec), spec.raw_key)
     # One pass writes the open set, the newly closed versions and the
     # quarantined captures with their reason.

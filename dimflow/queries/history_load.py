@@ -16,11 +16,11 @@ def _tables(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "audit_log"))
 
 
-def _batch(spark, audit: DataFrame, batch: int | None) -> DataFrame:
-    """A one-row batch frame: the given batch, or the next pending one."""
+def _batch(spark, audit: DataFrame, batch: int | None) -> list[int]:
+    """The given batch, or the next pending one (an empty list when none)."""
     if batch is not None:
-        return spark.createDataFrame([(int(batch),)], "dw_batch_id int")
-    return B.next_pending_batch(audit, EXTRACT_JOB, HISTORY_JOB).select("dw_batch_id")
+        return [int(batch)]
+    return [r[0] for r in B.next_pending_batch(audit, EXTRACT_JOB, HISTORY_JOB).collect()]
 
 
 def pending_batch_ids(audit: DataFrame) -> list[int]:
@@ -50,10 +50,7 @@ def versions_to_close(spark, tables_dir, batch: int | None = None) -> DataFrame:
 def bad_change_rows(spark, tables_dir, batches: list[int] | None = None) -> DataFrame:
     """Pending raw rows whose times would break the validity intervals."""
     raw, hist, audit = _tables(spark, tables_dir)
-    if batches is None:
-        sel = B.pending_batches(audit, EXTRACT_JOB, HISTORY_JOB).select("dw_batch_id")
-    else:
-        sel = spark.createDataFrame([(int(b),) for b in batches], "dw_batch_id int")
+    sel = pending_batch_ids(audit) if batches is None else [int(b) for b in batches]
     return H.bad_change_rows(H.batch_rows(raw, sel), hist)
 
 
@@ -72,8 +69,7 @@ def scd2_apply_batch(spark, tables_dir, batch: int | None = None) -> DataFrame:
 def scd2_catch_up(spark, tables_dir) -> DataFrame:
     """The history after every pending batch: the main incremental load."""
     raw, hist, audit = _tables(spark, tables_dir)
-    pending = B.pending_batches(audit, EXTRACT_JOB, HISTORY_JOB).select("dw_batch_id")
-    return H.scd2_catch_up(hist, raw, pending)
+    return H.scd2_catch_up(hist, raw, pending_batch_ids(audit))
 
 
 def scd2_apply_batch_sql_mode(spark, tables_dir, batch: int | None = None) -> DataFrame:
