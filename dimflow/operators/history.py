@@ -344,3 +344,42 @@ def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterab
     for part in parts:
         out = out.unionByName(part)
     return out
+
+
+def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpec = BRAND,
+                 hot: list | None = None) -> DataFrame:
+    """What loading ``batches`` would do, per batch, without writing anything.
+
+    Columns: ``dw_batch_id, raw_rows, captures, bad_rows, replays, repeats,
+    new_versions, brands_changed``. Counts follow the one-pass load: repeated
+    deliveries collapse into one capture; bad captures and replays are set
+    aside; repeats are captures equal to the preceding kept state.
+    """
+    key, vid, b = spec.natural_key, spec.version_id, spec.batch
+    rows = batch_rows(raw, batches, spec)
+    if hot is None:
+        hot = hot_keys(rows, spec.raw_key)
+    j = _judged(history, rows, spec, hot)
+    one = ~F.col("_copy")
+    bad = one & F.col("reason").isNotNull()
+    replay = (one & F.col("reason").isNull() & F.col("_open_batch").isNotNull()
+              & (F.col(b) <= F.col("_open_batch")))
+    flags = j.where(~F.col("_o")).groupBy(b).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.sum(one.cast("long")).alias("captures"),
+        F.sum(bad.cast("long")).alias("bad_rows"),
+        F.sum(replay.cast("long")).alias("replays"),
+    )
+    cand = (j.where(F.col("_o") | (one & F.col("reason").isNull() & ~replay))
+            .select(*spec.history_columns, "_o"))
+    seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), hot=hot)
+    new = seq.where(~F.col("_o") & (F.col(f"prev_{vid}").isNull()
+                                    | ~same_state("prev_", "", spec.tracked)))
+    kept = new.groupBy(b).agg(F.count(F.lit(1)).alias("new_versions"),
+                              F.count_distinct(key).alias("brands_changed"))
+    out = flags.join(kept, b, "left").fillna(0, ["new_versions", "brands_changed"])
+    return out.select(
+        b, "raw_rows", "captures", "bad_rows", "replays",
+        (F.col("captures") - F.col("bad_rows") - F.col("replays") - F.col("new_versions"))
+        .alias("repeats"),
+        "new_versions", "brands_changed")

@@ -88,3 +88,10 @@ def history_full_rebuild(spark, tables_dir) -> DataFrame:
     """The whole history rebuilt from the raw feed alone."""
     raw = read_table(spark, tables_dir, "brand_changes")
     return H.history_full_rebuild(raw)
+
+
+def pending_load_summary(spark, tables_dir) -> DataFrame:
+    """A dry run of the incremental load: per pending batch, what it would
+    deliver, set aside, drop as repeats and add as new versions."""
+    raw, hist, audit = _tables(spark, tables_dir)
+    return H.load_preview(hist, raw, pending_batch_ids(audit))
