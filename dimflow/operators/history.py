@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import normalize_name, same_state
@@ -383,3 +383,122 @@ def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpe
         (F.col("captures") - F.col("bad_rows") - F.col("replays") - F.col("new_versions"))
         .alias("repeats"),
         "new_versions", "brands_changed")
+
+
+# ------------------------------------------- legacy catch-up without a loop
+
+def _state(prefix: str, spec: DimensionSpec):
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in spec.tracked])
+
+
+def _legacy_open_states(caps: DataFrame, opens: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Per (brand, batch): the open state the legacy load compares the batch with.
+
+    Under the legacy rules a brand's open version after batch b is the newest
+    capture of b that differs from the open state before it (or stays put).
+    Let A be b's newest capture and B its newest capture whose state differs
+    from A's. The new open state is B's when the old one equals A's and B
+    exists, else A's. So the choice per batch is one bit, x_b = f_b(x_{b-1}),
+    and every f_b is constant, identity or negation: x_b is the value of the
+    last constant map, flipped once per negation since. Windows over one row
+    per (brand, batch) compute it; a group holds at most one row per batch.
+    """
+    key, vid, b = spec.natural_key, spec.version_id, spec.batch
+    st = F.struct(*[F.col(c) for c in spec.tracked])
+    a = caps.groupBy(key, b).agg(F.max_by(F.struct(F.col(vid).alias("id"), st.alias("s")), F.col(vid))
+                                 .alias("A"))
+    diff = caps.join(a, [key, b]).where(~st.eqNullSafe(F.col("A.s")))
+    bb = diff.groupBy(key, b).agg(F.max_by(F.struct(F.col(vid).alias("id"), st.alias("s")), F.col(vid))
+                                  .alias("B"))
+    o = opens.groupBy(key).agg(F.max_by(st, F.col(vid)).alias("O"))
+    s = a.join(bb, [key, b], "left").join(o, key, "left")
+    w = Window.partitionBy(key).orderBy(b)
+    prev_a, prev_b = F.lag("A").over(w), F.lag("B").over(w)
+    first = F.row_number().over(w) == 1
+    has_b = F.col("B").isNotNull()
+    s = s.select("*", first.alias("_first"), prev_a.alias("_pa"), prev_b.alias("_pb"))
+    eq_aa = F.coalesce(F.col("_pa.s").eqNullSafe(F.col("A.s")), F.lit(False))
+    eq_ba = F.coalesce(F.col("_pb").isNotNull() & F.col("_pb.s").eqNullSafe(F.col("A.s")), F.lit(False))
+    x_first = has_b & F.col("O").isNotNull() & F.col("O").eqNullSafe(F.col("A.s"))
+    f0 = F.when(F.col("_first"), x_first).otherwise(has_b & eq_aa)
+    f1 = F.when(F.col("_first"), x_first).otherwise(has_b & eq_ba)
+    s = s.withColumns({"_const": F.col("_first") | (f0 == f1), "_neg": ~F.col("_first") & f0 & ~f1,
+                       "_cval": f0})
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = s.withColumn("_negs", F.sum(F.col("_neg").cast("int")).over(run))
+    s = s.withColumn("_last", F.max(F.when(F.col("_const"), F.struct(
+        F.col(b).alias("at"), F.col("_cval").alias("v"), F.col("_negs").alias("n")))).over(run))
+    x = F.col("_last.v") != (((F.col("_negs") - F.col("_last.n")) % 2) == 1)
+    s = s.withColumn("_x", x)
+    chosen = F.when(F.col("_x"), F.col("B.s")).otherwise(F.col("A.s"))
+    s = s.withColumn("_sigma", chosen)
+    before = F.when(F.col("_first"), F.col("O")).otherwise(F.lag("_sigma").over(w))
+    return s.select(key, b, before.alias("_before"))
+
+
+def scd2_catch_up_sql_mode_scan(history: DataFrame, raw: DataFrame, batch_ids: Iterable[int],
+                                spec: DimensionSpec = BRAND, fallback=None) -> DataFrame:
+    """The legacy batch-by-batch catch-up computed without a loop over batches.
+
+    Brands with at most one open version whose capture ids rise with their
+    batches go through :func:`_legacy_open_states` and one chain per brand.
+    Other brands (none in well-formed data) are handed to the exact
+    per-batch loop, restricted to their rows.
+    """
+    key, vid, upd, sk, b = (spec.natural_key, spec.version_id, spec.updated,
+                            spec.surrogate_key, spec.batch)
+    ids = sorted({int(x) for x in batch_ids})
+    opens = open_versions(history, spec).select(*spec.history_columns)
+    closed = closed_versions(history, spec).select(*spec.history_columns)
+    if not ids:
+        return closed.unionByName(opens)
+    caps = conform(batch_rows(raw, ids, spec).dropDuplicates([spec.raw_version]), spec)
+
+    # Brands the scan cannot take: several open versions, or capture ids
+    # that do not rise with batches (also above the open version's id).
+    per_batch = caps.groupBy(key, b).agg(F.min(vid).alias("_lo"), F.max(vid).alias("_hi"))
+    oinfo = opens.groupBy(key).agg(F.count(F.lit(1)).alias("_n_open"), F.max(vid).alias("_open_id"))
+    wb = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    chk = (per_batch.join(oinfo, key, "left")
+           .withColumn("_top", F.greatest(F.max("_hi").over(wb), F.col("_open_id"))))
+    odd = (chk.where((F.coalesce(F.col("_n_open"), F.lit(0)) > 1) | (F.col("_lo") <= F.col("_top")))
+           .select(key).distinct())
+    odd_open = oinfo.where(F.col("_n_open") > 1).select(key)
+    odd = odd.unionByName(odd_open).distinct()
+
+    hot = hot_keys(caps, key)
+    fast_caps = caps.join(odd, key, "left_anti")
+    fast_opens = opens.join(odd, key, "left_anti")
+    before = _legacy_open_states(fast_caps, fast_opens, spec)
+    st = F.struct(*[F.col(c) for c in spec.tracked])
+    new = (fast_caps.join(before, [key, b], "left")
+           .where(F.col("_before").isNull() | ~st.eqNullSafe(F.col("_before")))
+           .drop("_before"))
+    touched = new.select(key).distinct()
+    cand = (fast_opens.join(touched, key, "left_semi").withColumn("_n", F.lit(False))
+            .unionByName(new.withColumn("_n", F.lit(True))))
+    seq = scan_key_sequence(cand, key, vid, prev=["_n", b, sk], nxt=[upd], hot=hot)
+    has_prev = F.col(f"prev_{vid}").isNotNull()
+    same_batch_new = has_prev & F.col("prev__n") & F.col("_n") & (F.col(f"prev_{b}") == F.col(b))
+    reset = (F.when(~F.col("_n"), F.col(sk))
+             .when(~has_prev, F.col(vid))
+             .when(same_batch_new, F.col(f"prev_{vid}")))
+    seq = seq.withColumn("_v", F.when(reset.isNotNull(), F.struct(F.col(vid).alias("o"), reset.alias("v"))))
+    seq2 = scan_key_sequence(seq, key, vid, max_before=["_v"], hot=hot)
+    last = F.greatest(F.col("max_before__v"), F.col("_v"))
+    cols = {
+        sk: last["v"],
+        spec.valid_from: F.when(~has_prev & F.col("_n"), F.col(spec.created)).otherwise(F.col(spec.valid_from)),
+        spec.valid_to: F.when(F.col(f"next_{vid}").isNull(), spec.open_end_lit())
+        .otherwise(F.col(f"next_{upd}") - spec.tick()),
+    }
+    chain = seq2.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in spec.history_columns])
+    untouched = fast_opens.join(touched, key, "left_anti")
+    out = closed.unionByName(untouched).unionByName(chain)
+
+    if odd.limit(1).count():
+        loop = fallback or scd2_catch_up_sql_mode
+        odd_hist = opens.join(odd, key, "left_semi")
+        odd_raw = raw.join(odd.withColumnRenamed(key, spec.raw_key), spec.raw_key, "left_semi")
+        out = out.unionByName(loop(odd_hist, odd_raw, ids, spec))
+    return out

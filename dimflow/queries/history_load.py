@@ -79,9 +79,10 @@ def scd2_apply_batch_sql_mode(spark, tables_dir, batch: int | None = None) -> Da
 
 
 def scd2_catch_up_sql_mode(spark, tables_dir) -> DataFrame:
-    """Every pending batch, one at a time, by the legacy SQL load's rules."""
+    """Every pending batch in order by the legacy SQL load's rules, computed
+    without a loop over batches (irregular brands fall back to one)."""
     raw, hist, audit = _tables(spark, tables_dir)
-    return H.scd2_catch_up_sql_mode(hist, raw, pending_batch_ids(audit))
+    return H.scd2_catch_up_sql_mode_scan(hist, raw, pending_batch_ids(audit))
 
 
 def history_full_rebuild(spark, tables_dir) -> DataFrame:
