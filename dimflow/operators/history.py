@@ -110,14 +110,17 @@ def versions_to_close(history: DataFrame, changes: DataFrame, spec: DimensionSpe
 OPEN_FIRST = 1 << 62  # subtracted from an open version's id so it sorts first
 
 
-def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list) -> DataFrame:
+def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list,
+            judge: bool = True) -> DataFrame:
     """Open versions and conformed raw rows in one sequence per brand.
 
     Open versions sort before every capture, so one window gives each
     capture its earlier captures' latest ``updated_at`` (open versions
     included), the open version's batch (for replays) and whether it repeats
-    the preceding delivery. Adds ``_o``, ``_copy``, ``_open_batch`` and
-    ``reason`` (bad, else NULL); the rows keep the history's columns.
+    the preceding delivery. Adds ``_o``, ``_copy``, ``_open_batch``,
+    ``_open_sk`` (the open version's surrogate key) and ``reason`` (bad,
+    else NULL; always NULL when ``judge`` is off because bad rows were
+    already removed); the rows keep the history's columns.
     """
     key, vid, upd = spec.natural_key, spec.version_id, spec.updated
     u = (open_versions(history, spec).select(*spec.history_columns).withColumn("_o", F.lit(True))
@@ -126,13 +129,17 @@ def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list)
         "_ord": F.when(F.col("_o"), F.col(vid) - F.lit(OPEN_FIRST)).otherwise(F.col(vid)),
         "_ob": F.when(F.col("_o"), F.col(spec.batch)),
     })
-    seq = scan_key_sequence(u, key, "_ord", prev=["_o"], max_before=[upd, "_ob"], hot=hot)
+    seq = scan_key_sequence(u, key, "_ord", prev=["_o"], max_before=[upd, "_ob"],
+                            first=["_o", spec.surrogate_key], hot=hot)
     reason = (F.when(F.col(upd).isNull(), F.lit("null_updated_at"))
               .when(F.col(upd) <= F.col(f"max_before_{upd}"), F.lit("not_later")))
+    if not judge:
+        reason = F.lit(None).cast("string")
     return seq.select(*spec.history_columns, "_o",
                       (~F.col("_o") & F.coalesce(F.col("prev__ord") == F.col("_ord"), F.lit(False)))
                       .alias("_copy"),
                       F.col("max_before__ob").alias("_open_batch"),
+                      F.when(F.col("first__o"), F.col(f"first_{spec.surrogate_key}")).alias("_open_sk"),
                       F.when(~F.col("_o"), reason).alias("reason"))
 
 
@@ -155,7 +162,8 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 # ---------------------------------------------------------- default rules
 
 def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
-            spec: DimensionSpec, hot: list | None, with_bad: bool = False) -> DataFrame:
+            spec: DimensionSpec, hot: list | None, with_bad: bool = False,
+            judge: bool = True) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_o`` marks
     former open versions and ``_next`` the following version's id.
 
@@ -169,24 +177,25 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
     rows = batch_rows(raw, batches, spec)
     if hot is None:
         hot = hot_keys(rows, spec.raw_key)
-    j = _judged(history, rows, spec, hot)
+    j = _judged(history, rows, spec, hot, judge)
     cand = j.where(F.col("_o") | (~F.col("_copy") & F.col("reason").isNull()
                                   & (F.col("_open_batch").isNull()
                                      | (F.col(spec.batch) > F.col("_open_batch")))))
-    cand = cand.select(*spec.history_columns, "_o")
+    cand = cand.select(*spec.history_columns, "_o", "_open_sk")
 
     seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), hot=hot)
     kept = (seq.where(F.col("_o") | F.col(f"prev_{vid}").isNull()
                       | ~same_state("prev_", "", spec.tracked))
-            .select(*spec.history_columns, "_o"))
+            .select(*spec.history_columns, "_o", "_open_sk"))
 
     sk = spec.surrogate_key
-    seq2 = scan_key_sequence(kept, key, vid, nxt=[upd], first=[sk, "_o"], hot=hot)
-    # A new row's surrogate key is its own version id, so the first row of a
-    # brand without an open version is the one whose id equals first_<sk>.
-    first_new = ~F.col("first__o") & (F.col(vid) == F.col(f"first_{sk}"))
+    seq2 = scan_key_sequence(kept, key, vid, nxt=[upd], first=[sk], hot=hot)
+    # The surrogate key is the open version's, else the first kept capture's
+    # (a new row's key is its own version id); only that first capture of a
+    # brand without an open version starts at created_at.
+    first_new = F.col("_open_sk").isNull() & (F.col(vid) == F.col(f"first_{sk}"))
     cols = {
-        sk: F.col(f"first_{sk}"),
+        sk: F.coalesce(F.col("_open_sk"), F.col(f"first_{sk}")),
         spec.valid_from: (F.when(F.col("_o"), F.col(spec.valid_from))
                           .when(first_new, F.col(spec.created))
                           .otherwise(F.col(upd))),
@@ -212,30 +221,109 @@ def chain_versions(history: DataFrame, raw: DataFrame, batches: "list[int] | Dat
     return r.where(~(F.col("_o") & F.col("_next").isNull())).select(*spec.history_columns)
 
 
+def irregular_brands(rows: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
+    """Brands (natural key) whose captures do not arrive in version-id order.
+
+    A brand is irregular when, among its batches above its open version's
+    batch, some batch holds a capture id at or below an id of an earlier
+    batch or of its open version. Only such brands can chain differently in
+    one pass than batch by batch. Works on one row per (brand, batch).
+    """
+    rk, v, b = spec.raw_key, spec.raw_version, spec.raw_batch
+    per = rows.groupBy(rk, b).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    o = (open_versions(history, spec).groupBy(spec.natural_key)
+         .agg(F.max(spec.version_id).alias("_open_id"), F.max(spec.batch).alias("_open_batch"))
+         .withColumnRenamed(spec.natural_key, rk))
+    per = per.join(o, rk, "left").where(F.col("_open_batch").isNull() | (F.col(b) > F.col("_open_batch")))
+    w = Window.partitionBy(rk).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    chk = per.withColumn("_top", F.greatest(F.max("_hi").over(w), F.col("_open_id")))
+    return chk.where(F.col("_lo") <= F.col("_top")).select(F.col(rk).alias(spec.natural_key)).distinct()
+
+
+def _batch_ids(batches) -> list[int] | None:
+    if batches is None:
+        return None
+    if isinstance(batches, (list, tuple, set)):
+        return sorted({int(b) for b in batches})
+    return sorted({int(r[0]) for r in batches.select("dw_batch_id").collect()})
+
+
+def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpec = BRAND,
+                  hot: list | None = None, with_bad: bool = False, checkpoint=None) -> DataFrame:
+    """Open versions plus the versions a load of ``batches`` writes (history
+    columns, plus ``reason`` with ``with_bad``), equal to applying the batches
+    one at a time with bad rows judged once over all of them.
+
+    Brands whose captures arrive in version-id order (all, in well-formed
+    data) take the one-pass :func:`rechain`. Irregular brands, if any, are
+    loaded batch by batch, reading only their own open versions and rows.
+    """
+    ids = _batch_ids(batches)
+    cols = list(spec.history_columns) + (["reason"] if with_bad else [])
+    if ids is None or len(ids) <= 1:
+        return rechain(history, raw, ids, spec, hot, with_bad).select(*cols)
+    rows = batch_rows(raw, ids, spec)
+    if hot is None:
+        hot = hot_keys(rows, spec.raw_key)
+    irr = irregular_brands(rows, history, spec)
+    if not irr.limit(1).count():
+        return rechain(history, raw, ids, spec, hot, with_bad).select(*cols)
+    if checkpoint is None:
+        from dimflow.plans.runtime import reliable_checkpoint
+        checkpoint = reliable_checkpoint
+    nk, rk, v = spec.natural_key, spec.raw_key, spec.raw_version
+    irr_raw = irr.withColumnRenamed(nk, rk)
+    opens = open_versions(history, spec).select(*spec.history_columns)
+    regular = rechain(opens.join(irr, nk, "left_anti").select(*spec.history_columns),
+                      raw.join(irr_raw, rk, "left_anti").select(*spec.raw_columns),
+                      ids, spec, hot, with_bad).select(*cols)
+    raw_irr = raw.join(irr_raw, rk, "left_semi").select(*spec.raw_columns)
+    state = checkpoint(opens.join(irr, nk, "left_semi").select(*spec.history_columns))
+    bad = bad_change_rows(batch_rows(raw_irr, ids, spec), state, spec, hot)
+    clean = raw_irr.join(bad.select(v), v, "left_anti")
+    parts = []
+    for b in ids:
+        step = checkpoint(rechain(state, clean, [b], spec, hot, judge=False)
+                          .select(*spec.history_columns))
+        state = open_versions(step, spec)
+        parts.append(closed_versions(step, spec))
+    out = state
+    for part in parts:
+        out = out.unionByName(part)
+    if with_bad:
+        out = out.withColumn("reason", F.lit(None).cast("string"))
+        bad_rows = conform(batch_rows(raw_irr, ids, spec).dropDuplicates([v]), spec).join(
+            bad.select(F.col(v).alias(spec.version_id), "reason"), spec.version_id)
+        out = out.unionByName(bad_rows.select(*cols))
+    return regular.unionByName(out.select(*cols))
+
+
 def scd2_load(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
               spec: DimensionSpec = BRAND, hot: list | None = None) -> DataFrame:
-    """The whole history after loading ``batches`` in one pass.
+    """The whole history after loading ``batches``, equal to loading them one
+    at a time (bad rows judged once over all of them).
 
     Closed versions stream through with a filter; the open set and the new
-    captures go through the windows and come out re-chained.
+    captures go through the windows and come out re-chained, in one pass for
+    every brand whose captures arrive in version-id order.
     """
-    r = rechain(history, raw, batches, spec, hot).select(*spec.history_columns)
+    r = rechain_exact(history, raw, batches, spec, hot)
     return closed_versions(history, spec).select(*spec.history_columns).unionByName(r)
 
 
-def scd2_apply_batch(history: DataFrame, raw: DataFrame, batch: DataFrame,
+def scd2_apply_batch(history: DataFrame, raw: DataFrame, batch,
                      spec: DimensionSpec = BRAND) -> DataFrame:
-    """The whole history after loading one batch (``batch``: one-row frame)."""
+    """The whole history after loading one batch (a one-row frame or a list)."""
     return scd2_load(history, raw, batch, spec)
 
 
-def scd2_catch_up(history: DataFrame, raw: DataFrame, pending: DataFrame,
+def scd2_catch_up(history: DataFrame, raw: DataFrame, pending,
                   spec: DimensionSpec = BRAND) -> DataFrame:
-    """History after every pending batch, in one pass.
+    """History after every pending batch, in ascending order.
 
     Bad rows are judged once over all pending batches against the starting
-    history. Versions are chained in version-id order, which is the order
-    the batches arrive in when capture ids rise with batches.
+    history; brands whose captures arrive in version-id order are loaded in
+    one pass, any others batch by batch.
     """
     return scd2_load(history, raw, pending, spec)
 

@@ -60,7 +60,7 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
     hot = hot_keys(H.batch_rows(raw, batches, spec), spec.raw_key)
     # One pass writes the open set, the newly closed versions and the
     # quarantined captures with their reason.
-    wh.write_history_run(H.rechain(history, raw, batches, spec, hot, with_bad=True),
+    wh.write_history_run(H.rechain_exact(history, raw, batches, spec, hot, with_bad=True),
                          max(pending), start)
     _step(stop_after, "write")
 
