@@ -88,36 +88,78 @@ def unloadable_raw_batches(raw: DataFrame, audit: DataFrame, spec: DimensionSpec
             .where(F.col("reason").isNotNull()))
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def _as_of_sweep(facts: DataFrame, vers: DataFrame, fact_cols: list, sk: str) -> DataFrame:
+    """Facts (with ``_k``, ``_t``) against non-overlapping versions: each fact
+    takes the latest version starting at or before it, if it also ends at or
+    after it. One skew-safe window over facts and versions of a brand."""
+    epoch = ts_literal("1970-01-01 00:00:00")
+    vstruct = F.struct(F.col("_from").alias("from_time"), F.col("_vid").alias("vid"),
+                       F.col("_to").alias("to_time"), F.col("_sk").alias("sk"))
+    v = vers.select("_k", F.col("_from").alias("_t"), vstruct.alias("_v"), F.lit(0).alias("_kind"),
+                    *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols])
+    f = facts.select("_k", "_t", F.lit(None).cast(v.schema["_v"].dataType).alias("_v"),
+                     F.lit(1).alias("_kind"), *fact_cols)
+    u = v.unionByName(f).withColumn("_ord", micros_between(epoch, F.col("_t")) * 2 + F.col("_kind"))
+    s = scan_key_sequence(u, "_k", "_ord", max_before=["_v"])
+    c = F.col("max_before__v")
+    hit = F.when(c.isNotNull() & (F.col("_t") <= c["to_time"]), c["sk"])
+    return s.where(F.col("_kind") == 1).select(*fact_cols, hit.alias(sk))
+
+
+def _as_of_by_day(facts: DataFrame, vers: DataFrame, fact_cols: list, sk: str) -> DataFrame:
+    """Facts against versions that may overlap: an equi-join on (brand, day)
+    with each version spread over the days it covers, clipped to the brand's
+    last fact day, then the containing version with the largest id."""
+    epoch = ts_literal("1970-01-01 00:00:00")
+    day = lambda c: F.floor(micros_between(epoch, F.col(c)) / F.lit(DAY_MICROS)).cast("long")
+    dup = facts.groupBy("_k", "_t", *fact_cols).agg(F.count(F.lit(1)).alias("_n"))
+    last = dup.groupBy("_k").agg(F.max(day("_t")).alias("_last_day"))
+    spread = (vers.join(last, "_k")
+              .withColumn("_d0", day("_from"))
+              .withColumn("_d1", F.least(day("_to"), F.col("_last_day")))
+              .where(F.col("_d0") <= F.col("_d1"))
+              .withColumn("_day", F.explode(F.sequence(F.col("_d0"), F.col("_d1")))))
+    f = dup.withColumn("_day", day("_t"))
+    j = f.join(spread.select("_k", "_day", "_from", "_to", "_vid", "_sk"), ["_k", "_day"], "left")
+    inside = (F.col("_from") <= F.col("_t")) & (F.col("_t") <= F.col("_to"))
+    best = j.groupBy("_k", "_t", "_n", *fact_cols).agg(
+        F.max_by(F.when(inside, F.col("_sk")), F.when(inside, F.col("_vid"))).alias(sk))
+    return (best.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+            .select(*fact_cols, sk))
+
+
 def surrogate_key_lookup_as_of(facts: DataFrame, history: DataFrame, key: str, at: str,
                                spec: DimensionSpec = BRAND) -> DataFrame:
-    """The surrogate key valid at each fact's time (an as-of join).
-
-    Facts and versions of a brand are merged into one time-ordered sequence
-    (versions before facts at equal times); each fact takes the latest
-    version that started at or before it and keeps its key if the fact also
-    lies within that version's end. One skew-safe window, no range join; the
-    facts' own columns ride through the window, so nothing is joined back.
-    The result equals the largest-id containing version whenever a brand's
-    intervals do not overlap.
+    """The surrogate key of the version valid at each fact's time (both ends
+    inclusive; the largest version id when several are valid; NULL if none).
+
+    Brands whose versions never overlap (the normal case) are answered by an
+    as-of sweep: one skew-safe window, no range join. Brands with overlapping
+    versions are answered by a join on (brand, day), so a fact only meets
+    the versions covering its day.
     """
     nk, vid, sk = spec.natural_key, spec.version_id, spec.surrogate_key
     f, t = spec.valid_from, spec.valid_to
     fact_cols = facts.columns
-    micros = micros_between(ts_literal("1970-01-01 00:00:00"), F.col("_t"))
-    vstruct = F.struct(F.col(f).alias("from_time"), F.col(vid).alias("vid"),
-                       F.col(t).alias("to_time"), F.col(sk).alias("sk"))
-    vers = (history.where(F.col(f).isNotNull() & F.col(t).isNotNull())
-            .select(F.col(nk).alias("_k"), F.col(f).alias("_t"), vstruct.alias("_v"),
-                    F.lit(0).alias("_kind"),
-                    *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols]))
-    fa = facts.select(F.col(key).alias("_k"), F.col(at).alias("_t"),
-                      F.lit(None).cast(vers.schema["_v"].dataType).alias("_v"),
-                      F.lit(1).alias("_kind"), *fact_cols)
-    u = vers.unionByName(fa).withColumn("_ord", micros * 2 + F.col("_kind"))
-    s = scan_key_sequence(u, "_k", "_ord", max_before=["_v"])
-    c = F.col("max_before__v")
-    hit = F.when(c.isNotNull() & (F.col("_t") <= c["to_time"]), c["sk"])
-    return s.where(F.col("_kind") == 1).select(*fact_cols, hit.alias(sk))
+    vers = (history.where(F.col(f).isNotNull() & F.col(t).isNotNull() & (F.col(t) >= F.col(f)))
+            .select(F.col(nk).alias("_k"), F.col(vid).alias("_vid"), F.col(sk).alias("_sk"),
+                    F.col(f).alias("_from"), F.col(t).alias("_to")))
+    epoch = ts_literal("1970-01-01 00:00:00")
+    starts = scan_key_sequence(vers.withColumn("_vord", micros_between(epoch, F.col("_from"))),
+                               "_k", "_vord", max_before=["_to"])
+    # A version overlaps an earlier-starting one (ties included) exactly when
+    # it starts at or before the latest end seen so far.
+    overlapping = (starts.where(F.col("max_before__to") >= F.col("_from"))
+                   .select("_k").distinct())
+    fk = facts.select(F.col(key).alias("_k"), F.col(at).alias("_t"), *fact_cols)
+    clean = _as_of_sweep(fk.join(overlapping, "_k", "left_anti"),
+                         vers.join(overlapping, "_k", "left_anti"), fact_cols, sk)
+    dirty = _as_of_by_day(fk.join(overlapping, "_k", "left_semi"),
+                          vers.join(overlapping, "_k", "left_semi"), fact_cols, sk)
+    return clean.unionByName(dirty)
 
 
 def lookup_raw_surrogate_keys(raw: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
