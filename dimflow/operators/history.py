@@ -329,9 +329,12 @@ def scd2_catch_up(history: DataFrame, raw: DataFrame, pending,
 
 
 def history_full_rebuild(raw: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
-    """The whole history from the raw feed alone, starting empty."""
+    """The whole history from the raw feed alone, starting empty: every batch
+    in ascending order, with the catch-up's rules (one pass for brands whose
+    captures arrive in version-id order)."""
     empty = raw.sparkSession.createDataFrame([], HISTORY_SCHEMA)
-    return rechain(empty, raw, None, spec, None).select(*spec.history_columns)
+    ids = [r[0] for r in raw.select(spec.raw_batch).distinct().collect()]
+    return rechain_exact(empty, raw, ids, spec)
 
 
 # -------------------------------------------------------------- SQL rules
