@@ -373,10 +373,6 @@ def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec,
                         for c in spec.history_columns], "_n", F.col(f"next_{vid}").alias("_next"))
 
 
-def conformed_batch(raw: DataFrame, batch: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
-    return conform(captures_of(raw, batch, spec), spec)
-
-
 def chain_versions_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                             spec: DimensionSpec = BRAND) -> DataFrame:
     """Rows the legacy SQL load inserts for one batch: taken-out open versions and new rows."""

@@ -139,7 +139,3 @@ def scan_key_sequence(
         out += [f[c].alias(f"first_{c}") for c in first]
     return d.select(*df.columns, *out)
 
-
-def previous_version(df: DataFrame, key: str, order: str, cols: Sequence[str], **kw) -> DataFrame:
-    """Shorthand: add ``prev_<c>`` columns from the preceding row of the key."""
-    return scan_key_sequence(df, key, order, prev=cols, **kw)

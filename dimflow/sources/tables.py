@@ -100,6 +100,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return df
     return conform_schema(df, schema)
 
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
