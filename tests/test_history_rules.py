@@ -110,3 +110,15 @@ def test_replay_changes_nothing(spark, sf0001):
     once = H.scd2_apply_batch(hist, raw, b).checkpoint()
     twice = H.scd2_apply_batch(once, raw, b)
     assert spark_rows(once) == spark_rows(twice)
+
+
+def test_legacy_chain_is_what_the_legacy_batch_inserts(spark, sf0001):
+    from dimflow.queries.history_load import _tables, _batch
+    from helpers import spark_rows
+    raw, hist, audit = _tables(spark, sf0001)
+    b = _batch(spark, audit, None)
+    applied = spark_rows(H.scd2_apply_batch_sql_mode(hist, raw, b))
+    chain = spark_rows(H.chain_versions_sql_mode(hist, raw, b))
+    changes = H.detect_changes(H.conform_changes(raw, b), hist)
+    closing = spark_rows(H.versions_to_close(hist, changes))
+    assert applied == spark_rows(hist) - closing + chain
