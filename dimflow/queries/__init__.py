@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """DuckDB SQL stating what query ``name`` returns, if one is kept."""
     path = resources.files(__package__).joinpath(f"{name}.sql")
     return path.read_text() if path.is_file() else None

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from dimflow.queries import history_load as HL
-from test_reference_sql import QUERIES
+from test_duckdb_sql import QUERIES
 
 
 def plan_nodes(df) -> list[dict]:

@@ -9,7 +9,7 @@ from dimflow.plans.warehouse import Warehouse
 from dimflow.sources.tables import AUDIT_SCHEMA, CHANGE_FILES_SCHEMA, read_table
 from dimflow.streaming import streams as S
 from helpers import duck_rows, spark_rows
-from dimflow.queries import reference_sql
+from dimflow.queries import duckdb_sql
 
 
 def test_ingest_rerun_adds_nothing(spark, sf0001):
@@ -21,7 +21,7 @@ def test_ingest_rerun_adds_nothing(spark, sf0001):
     jobs.ingest_change_lines(wh, lines)
     assert spark_rows(wh.ingested()) == first
     assert wh.quarantine("change_files").count() == bad_first
-    assert first == duck_rows(sf0001, reference_sql("change_file_ingest"))
+    assert first == duck_rows(sf0001, duckdb_sql("change_file_ingest"))
 
 
 def test_ingest_stream_restart(spark, sf0001):
@@ -30,7 +30,7 @@ def test_ingest_stream_restart(spark, sf0001):
     for _ in range(2):
         lines = S.file_stream(spark, sf0001, CHANGE_FILES_SCHEMA, "change_files.parquet")
         S.change_file_stream_ingest(wh, lines, ckpt)
-    assert spark_rows(wh.ingested()) == duck_rows(sf0001, reference_sql("change_file_ingest"))
+    assert spark_rows(wh.ingested()) == duck_rows(sf0001, duckdb_sql("change_file_ingest"))
 
 
 def test_watermark_stream_restart(spark, sf0001):
@@ -39,7 +39,7 @@ def test_watermark_stream_restart(spark, sf0001):
         audit = S.file_stream(spark, sf0001, AUDIT_SCHEMA, "audit_log.parquet")
         S.audit_watermark_stream(audit, f"{root}/out", f"{root}/ckpt")
     got = spark_rows(S.latest_snapshot(spark, f"{root}/out"))
-    assert got == duck_rows(sf0001, reference_sql("audit_watermark_stream"))
+    assert got == duck_rows(sf0001, duckdb_sql("audit_watermark_stream"))
 
 
 def test_current_job_rerun_changes_nothing(spark, sf0001):
@@ -47,4 +47,4 @@ def test_current_job_rerun_changes_nothing(spark, sf0001):
     first = spark_rows(jobs.run_current_job(wh, "2024-07-01 00:00:00", "2024-07-01 00:05:00"))
     again = spark_rows(jobs.run_current_job(wh))
     assert first == again
-    assert first == duck_rows(sf0001, reference_sql("scd1_refresh"))
+    assert first == duck_rows(sf0001, duckdb_sql("scd1_refresh"))
