@@ -48,3 +48,15 @@ def test_current_job_rerun_changes_nothing(spark, sf0001):
     again = spark_rows(jobs.run_current_job(wh))
     assert first == again
     assert first == duck_rows(sf0001, duckdb_sql("scd1_refresh"))
+
+
+def test_history_stream_restart_applies_each_batch_once(spark, sf0001):
+    from dimflow.sources.tables import RAW_SCHEMA
+    wh = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="wh-"), raw_from_base=False)
+    ckpt = tempfile.mkdtemp(prefix="stream-")
+    for _ in range(2):
+        raw = S.file_stream(spark, sf0001, RAW_SCHEMA, "brand_changes.parquet")
+        S.history_stream_apply(wh, raw, ckpt)
+    assert spark_rows(wh.history()) == duck_rows(sf0001, duckdb_sql("scd2_catch_up"))
+    # The staged feed holds each delivered row once, repeated deliveries included.
+    assert wh.ingested().count() == read_table(spark, sf0001, "brand_changes").count()
