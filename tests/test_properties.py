@@ -108,6 +108,11 @@ def test_history_job_restart_ends_in_same_tables(spark, sf0001, stop):
     ends = audit.where((F.col("transname") == HISTORY_JOB) & (F.col("status") == "end")
                        & (F.col("startdate") >= F.lit("2024-07-01").cast("timestamp_ntz")))
     assert ends.count() == ends.select("id_batch").distinct().count()
+    first = audit.where((F.col("transname") == HISTORY_JOB)
+                        & (F.col("startdate") == F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")))
+    statuses = {r[0] for r in first.select("status").distinct().collect()}
+    # A crash before the end marks leaves that attempt at 'start'; after them it finished.
+    assert statuses == ({"end"} if stop == "complete" else {"start"})
     # A second run has nothing pending and changes nothing.
     assert spark_rows(jobs.run_history_job(wh)) == expected
     bad = wh.quarantined_captures()
