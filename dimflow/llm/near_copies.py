@@ -177,7 +177,8 @@ def near_copy_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     clusters = (clusters.withColumn("k", splittable_key("component"))
                 .join(sizes.select(splittable_key("component").alias("k"), "size"), "k")
                 .select(F.col("node").alias("text_id"), "component", "size"))
-    involved = texts.join(clusters, "text_id").dropDuplicates(["text_id"])
+    # Copies collapse before the shuffle, so a text with very many of them fills no task.
+    involved = texts.dropDuplicates(["text_id"]).join(clusters, "text_id")
     tiles = F.ceil(F.col("size") / TILE)
     placed = (spread_over_tiles(involved, F.xxhash64("text_id"), tiles)
               .select(F.xxhash64("component", "lo", "hi").alias("place"), "text_id", "text"))
