@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 64
-SLICE_ROWS = 20_000  # rows ordered together; keeps a large source spread over tasks
+SLICE_ROWS = 2_000  # rows ordered together; keeps a large source spread over tasks
 BROADCAST_SOURCES = 2_000  # per-source plans are broadcast up to so many sources
 ROUND_BLOCKS = 100  # about so many blocks per round when shares come from sizes
 
