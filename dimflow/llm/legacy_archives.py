@@ -98,8 +98,11 @@ def _batches(rows: Iterator[tuple], schema: str, sizes: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(zip(*held), fields)], [n for n, _ in fields])
 
 
-def read_arc(files: DataFrame) -> DataFrame:
-    """Records of ARC files given as ``content``, as Spark's ``binaryFile`` source reads them."""
+def read_arc(files: DataFrame, contents: bool = True) -> DataFrame:
+    """Records of ARC files given as ``content``, as Spark's ``binaryFile`` source reads them.
+
+    Without ``contents``, ``head`` and ``payload`` stay null and never leave the Python worker.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for value in batch.column(0):
@@ -108,7 +111,7 @@ def read_arc(files: DataFrame) -> DataFrame:
                     digest, key = hashlib.sha1(payload).hexdigest(), header_key(head)
                     name = f"{fields['url']} {fields['date']} {digest} {key}"
                     yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}", fields["url"], fields["ip"], warc_date(fields["date"]),
-                           key, head, payload, len(payload), digest)
+                           key, head if contents else None, payload if contents else None, len(payload), digest)
 
     return files.select("content").mapInArrow(lambda batches: _batches(rows(batches), RECORDS, 6), RECORDS)
 
@@ -116,7 +119,7 @@ def read_arc(files: DataFrame) -> DataFrame:
 def convert_to_warc(files: DataFrame, folder: str) -> None:
     """Write the records of ARC ``files`` as a WARC archive into ``folder``, which must not exist yet."""
     records = read_arc(files)
-    shared = (records.where((F.col("payload_bytes") >= MIN_SHARED_BYTES) & F.col("key").isNotNull())
+    shared = (read_arc(files, contents=False).where((F.col("payload_bytes") >= MIN_SHARED_BYTES) & F.col("key").isNotNull())
               .groupBy("payload_digest").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("key", "record_id")).alias("kept"))
               .where("n > 1").select(splittable_key("payload_digest").alias("k"), "kept"))
     # Short payloads have keys of their own, so that they spread and match nothing.
