@@ -11,7 +11,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def ts_literal(text: str) -> Column:
@@ -46,8 +45,9 @@ def differs(a: Column, b: Column) -> Column:
 
 def format_ts(c: Column | str) -> Column:
     """Timestamp as text with six fraction digits (NULL stays NULL)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.date_format(c, TS_TEXT)
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    # Not date_format: it would shift zoneless times that the session's zone skips.
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def _field_text(c: str, dtype: str) -> Column:

@@ -131,11 +131,13 @@ def surrogate_key_map(history: DataFrame, spec: DimensionSpec = BRAND) -> DataFr
 def surrogate_key_repair(history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
     """Every version gets its brand's first version id as surrogate key.
 
-    The per-brand key is a partial aggregation; joining it back is skew-safe
-    because adaptive execution splits a hot brand's partition.
+    The first ids come from a partial aggregation. They are joined on the key
+    as text: on the key itself the aggregate would keep its partitioning, and
+    adaptive execution could not split a hot brand's partition.
     """
-    first = history.groupBy(spec.natural_key).agg(F.min(spec.version_id).alias("_first"))
-    j = history.join(first, spec.natural_key)
+    key = F.col(spec.natural_key).cast("string").alias("_key")
+    first = history.groupBy(spec.natural_key).agg(F.min(spec.version_id).alias("_first")).select(key, "_first")
+    j = history.select("*", key).join(first, "_key")
     return j.select(*[(F.col("_first") if c == spec.surrogate_key else F.col(c)).alias(c)
                       for c in spec.history_columns])
 

@@ -37,6 +37,14 @@ def _step(stop_after: str | None, name: str) -> None:
         raise StopAfter(name)
 
 
+def _stamp_left_open(wh: Warehouse, job: str, when: str) -> None:
+    """Give an end time to runs that finished but stopped before theirs was written."""
+    audit = wh.audit()
+    left = (F.col("transname") == job) & (F.col("status") == "end") & F.col("enddate").isNull()
+    if not audit.where(left).isEmpty():
+        wh.commit_audit(audit.withColumn("enddate", F.when(left, ts_literal(when)).otherwise(F.col("enddate"))))
+
+
 def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = None,
                     stop_after: str | None = None) -> DataFrame:
     """Load every pending batch into the history; returns the history after it.
@@ -46,6 +54,7 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
     quarantined with their reason inside the run's folder (``kind=bad``).
     """
     spark, spec = wh.spark, wh.spec
+    _stamp_left_open(wh, spec.history_job, end or _now())
     audit = wh.audit()
     pending = [r[0] for r in B.pending_batches(audit, spec.extract_job, spec.history_job).collect()]
     if not pending:
@@ -75,6 +84,7 @@ def run_current_job(wh: Warehouse, start: str | None = None, end: str | None = N
     """Refresh the current table for the window (own watermark, history's);
     returns the current table after it. Without a window nothing happens."""
     spark, spec = wh.spark, wh.spec
+    _stamp_left_open(wh, spec.current_job, end or _now())
     audit = wh.audit()
     win = B.refresh_window(audit, spec.current_job, spec.history_job).collect()
     if not win:

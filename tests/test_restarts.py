@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from dimflow.functions.columns import format_ts
 from dimflow.plans import jobs
 from dimflow.plans.warehouse import Warehouse
-from dimflow.sources.tables import AUDIT_SCHEMA, CHANGE_FILES_SCHEMA, read_table
+from dimflow.sources.tables import AUDIT_SCHEMA, CHANGE_FILES_SCHEMA, RAW_SCHEMA, read_table
 from dimflow.streaming import streams as S
 from helpers import duck_rows, spark_rows
 from dimflow.queries import duckdb_sql
@@ -50,13 +54,54 @@ def test_current_job_rerun_changes_nothing(spark, sf0001):
     assert first == duck_rows(sf0001, duckdb_sql("scd1_refresh"))
 
 
-def test_history_stream_restart_applies_each_batch_once(spark, sf0001):
-    from dimflow.sources.tables import RAW_SCHEMA
-    wh = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="wh-"), raw_from_base=False)
+def parted_copy(spark, folder: str) -> str:
+    """The tables with the streamed ones as folders of three part files."""
+    import os
+    parts = tempfile.mkdtemp(prefix="parts-")
+    for name in ("brand_changes", "brand_history", "audit_log", "change_files"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.repartition(1 if name == "brand_history" else 3).write.parquet(os.path.join(parts, f"{name}.parquet"))
+    return parts
+
+
+def test_streams_read_part_files_in_several_arrivals(spark, sf0001):
+    folder = parted_copy(spark, sf0001)
+    wh = Warehouse(spark, folder, tempfile.mkdtemp(prefix="wh-"))
     ckpt = tempfile.mkdtemp(prefix="stream-")
-    for _ in range(2):
-        raw = S.file_stream(spark, sf0001, RAW_SCHEMA, "brand_changes.parquet")
-        S.history_stream_apply(wh, raw, ckpt)
+    for _ in range(2):  # the second time, nothing is new
+        S.history_stream_apply(wh, S.table_stream(spark, folder, "brand_changes", RAW_SCHEMA, max_files=1), ckpt)
     assert spark_rows(wh.history()) == duck_rows(sf0001, duckdb_sql("scd2_catch_up"))
-    # The staged feed holds each delivered row once, repeated deliveries included.
-    assert wh.ingested().count() == read_table(spark, sf0001, "brand_changes").count()
+    assert wh.ingested().count() == 0  # the feed is not copied
+
+    lines = S.table_stream(spark, folder, "change_files", CHANGE_FILES_SCHEMA, max_files=1)
+    ingest = Warehouse(spark, folder, tempfile.mkdtemp(prefix="wh-"), raw_from_base=False)
+    S.change_file_stream_ingest(ingest, lines, tempfile.mkdtemp(prefix="stream-"))
+    assert spark_rows(ingest.ingested()) == duck_rows(sf0001, duckdb_sql("change_file_ingest"))
+
+    out = tempfile.mkdtemp(prefix="wm-")
+    S.audit_watermark_stream(S.table_stream(spark, folder, "audit_log", AUDIT_SCHEMA, max_files=1), f"{out}/out", f"{out}/ckpt")
+    assert spark_rows(S.latest_snapshot(spark, f"{out}/out")) == duck_rows(sf0001, duckdb_sql("audit_watermark_stream"))
+
+
+def test_load_continues_after_a_broken_log_write(spark, sf0001):
+    """A log write that broke off leaves a folder without a success mark; finished runs without an end time get one."""
+    import os
+    wh = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="wh-"))
+    os.makedirs(f"{wh.root}/audit/v=00000001")
+    with pytest.raises(jobs.StopAfter):
+        jobs.run_history_job(wh, "2024-07-01 00:00:00", stop_after="complete")
+    os.makedirs(f"{wh.root}/audit/v=00000009/_temporary")
+    jobs.run_history_job(wh)
+    assert spark_rows(wh.history()) == duck_rows(sf0001, duckdb_sql("scd2_catch_up"))
+    assert wh.audit().where("status = 'end' and enddate is null").where(F.col("transname") == wh.spec.history_job).isEmpty()
+
+
+def test_timestamps_as_text_do_not_depend_on_the_session_zone(spark):
+    times = spark.sql("select timestamp_ntz'2024-03-10 02:30:00' a, timestamp_ntz'2024-03-10 02:30:00.0012' b, cast(null as timestamp_ntz) c")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):  # New York has no such time on that day
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert tuple(times.select(*map(format_ts, "abc")).first()) == ("2024-03-10 02:30:00.000000", "2024-03-10 02:30:00.001200", None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
