@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.llm.text_rules import computed_once
+
 REACH = 300
 
 # Strong kinds, in reporting order.
@@ -77,8 +79,8 @@ def find_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
     def ranked(spans: str, rank: int) -> Column:
         return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end")))
 
-    return found.withColumn("credentials", F.sort_array(F.concat(
-        ranked("_assign", 0), ranked("_access", 1), ranked("_hex", 2), ranked("_tokens", 3), ranked("_addresses", 4)))).drop(
+    return found.withColumn("credentials", computed_once(F.sort_array(F.concat(
+        ranked("_assign", 0), ranked("_access", 1), ranked("_hex", 2), ranked("_tokens", 3), ranked("_addresses", 4))))).drop(
         "_assign", "_access", "_hex", "_ids", "_strong", "_tokens", "_addresses", "_secrets")
 
 

@@ -41,14 +41,21 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scale, error
 
 
-def possible_pairs(a: tuple, b: tuple, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs whose true cosine may reach ``cosine``, from quantised rows."""
-    # Products of int8 codes stay below 2^24 up to 1,040 columns, so single precision is exact there.
-    kind = np.float32 if a[0].shape[1] <= 1040 else np.float64
-    estimate = (a[0].astype(kind) @ b[0].astype(kind).T) * a[1][:, None].astype(kind) * b[1][None].astype(kind)
-    # |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'| with |y| = 1 and |x'| <= 1 + |x - x'|.
-    slack = a[2][:, None] + (1 + a[2][:, None]) * b[2][None] + 1e-5
-    return np.nonzero(estimate >= cosine - slack.astype(kind))
+def bounding_factors(codes: np.ndarray, scale: np.ndarray, error: np.ndarray, left: bool) -> np.ndarray:
+    """Rows whose products with the other side's bound the true cosines from above.
+
+    |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'| with |y| = 1 and |x'| <= 1 + |x - x'|,
+    so the scaled codes are followed by columns that add ``a + b + a * b``.
+    """
+    one = np.ones(len(error))
+    extra = (error, one, error) if left else (one, error, error)
+    return np.column_stack([codes * scale[:, None], *extra]).astype(np.float32)
+
+
+def possible_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs whose true cosine may reach ``cosine``, from their factors."""
+    rounding = 1e-6 + left.shape[1] * np.finfo(np.float32).eps
+    return np.divmod(np.flatnonzero(left @ right.T >= np.float32(cosine - rounding)), len(right))
 
 
 def exact_cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -70,10 +77,11 @@ def _tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if same and not group.column("own")[0].as_py():
             continue  # a pair of tiles of which one is empty
         codes = quantised(vectors)
+        left, right = bounding_factors(*codes, True)[lo], bounding_factors(*codes, False)[hi]
         root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for rows in np.array_split(lo, max(1, len(lo) // 512)):
-            a, b = possible_pairs([c[rows] for c in codes], [c[hi] for c in codes], MIN_COSINE)
-            a, b = rows[a], hi[b]
+        for begin in range(0, len(lo), 512):
+            a, b = possible_pairs(left[begin:begin + 512], right, MIN_COSINE)
+            a, b = lo[begin + a], hi[b]
             if same:
                 a, b = a[a < b], b[a < b]
             for i in range(0, len(a), _RECHECK):
@@ -98,9 +106,10 @@ def vector_components(vectors: DataFrame, vec_id: str = "vec_id", vector: str =
     v = F.col("vector")
     usable = F.coalesce((F.size(v) > 0) & F.forall(v, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
                         & F.exists(v, lambda c: c != 0), F.lit(False))
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    kind = "float" if dict(vectors.dtypes)[vector] == "array<float>" else "double"
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast(f"array<{kind}>").alias("vector"))
     # Minus zero and zero are equal components.
-    rows = rows.withColumn("vector", F.transform("vector", lambda c: c + F.lit(0.0)))
+    rows = rows.withColumn("vector", F.transform("vector", lambda c: c + F.lit(0.0).cast(kind)))
     rows = rows.select("vec_id", "vector", F.when(usable, F.md5(F.to_json("vector").cast("binary"))).alias("same"))
     # The number of a different vector: 64 bits of its digest; the smallest row id cannot serve, ids may repeat.
     number = F.conv(F.substring("same", 1, 15), 16, 10).cast("long")

@@ -50,7 +50,7 @@ def test_error_bounds_hold():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 24)) * 10.0 ** rng.integers(-3, 4, size=(300, 1))
     y = x + rng.normal(size=x.shape) * np.abs(x).max(axis=1, keepdims=True) * 0.2
-    a, b = V.possible_pairs(V.quantised(x), V.quantised(y), 0.9)
+    a, b = V.possible_pairs(V.bounding_factors(*V.quantised(x), True), V.bounding_factors(*V.quantised(y), False), 0.9)
     u, w = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (x, y))
     assert set(zip(*np.nonzero(u @ w.T >= 0.9))) <= set(zip(a, b))
 
