@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def ts_literal(text: str) -> Column:
     """A TIMESTAMP_NTZ literal, independent of the session time zone."""
     return F.lit(text).cast("timestamp_ntz")
