@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import differs, lifetime_seconds, same_state, state_fingerprint, ts_literal
-from dimflow.operators.sequence import scan_key_sequence
+from dimflow.operators.sequence import scan_key_sequence, sequence_cuts, with_segments
 from dimflow.spec import BRAND, DimensionSpec
 
 # NULL stand-ins of the legacy change test, per tracked attribute.
@@ -26,9 +26,9 @@ LEGACY_NULL_STANDINS = {
 }
 
 
-def with_predecessor(history: DataFrame, cols, spec: DimensionSpec = BRAND, **kw) -> DataFrame:
+def with_predecessor(history: DataFrame, cols, spec: DimensionSpec = BRAND) -> DataFrame:
     """History rows with ``prev_<c>`` from the brand's next smaller version id."""
-    return scan_key_sequence(history, spec.natural_key, spec.version_id, prev=list(cols), **kw)
+    return scan_key_sequence(history, spec.natural_key, spec.version_id, prev=list(cols))
 
 
 def history_as_of(history: DataFrame, t: str, spec: DimensionSpec = BRAND) -> DataFrame:
@@ -146,12 +146,14 @@ def history_compaction(history: DataFrame, spec: DimensionSpec = BRAND) -> DataF
     """Merge runs of consecutive versions with equal state into their first row,
     which takes the ``to_time`` of the run's last row."""
     key, vid = spec.natural_key, spec.version_id
-    s = scan_key_sequence(history, key, vid, prev=list(spec.tracked), nxt=list(spec.tracked))
+    cuts = sequence_cuts(history, key, vid)
+    s = scan_key_sequence(with_segments(history, key, vid, cuts), key, vid,
+                          prev=list(spec.tracked), nxt=list(spec.tracked), cuts=cuts)
     starts = F.col(f"prev_{vid}").isNull() | ~same_state("prev_", "", spec.tracked)
     ends = F.col(f"next_{vid}").isNull() | ~same_state("next_", "", spec.tracked)
-    edges = (s.select(*spec.history_columns, starts.alias("_start"), ends.alias("_end"))
+    edges = (s.select(*spec.history_columns, "_sq_seg", starts.alias("_start"), ends.alias("_end"))
              .where(F.col("_start") | F.col("_end")))
-    e = scan_key_sequence(edges, key, vid, nxt=[spec.valid_to])
+    e = scan_key_sequence(edges, key, vid, nxt=[spec.valid_to], cuts=cuts)
     to_time = F.when(F.col("_end"), F.col(spec.valid_to)).otherwise(F.col(f"next_{spec.valid_to}"))
     return e.where(F.col("_start")).select(
         *[(to_time if c == spec.valid_to else F.col(c)).alias(c) for c in spec.history_columns])

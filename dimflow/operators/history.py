@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import normalize_name, same_state
-from dimflow.operators.sequence import hot_keys, scan_key_sequence
+from dimflow.operators.sequence import found_cuts, scan_key_sequence, with_segments
 from dimflow.sources.tables import HISTORY_SCHEMA
 from dimflow.spec import BRAND, DimensionSpec
 
@@ -110,7 +110,7 @@ def versions_to_close(history: DataFrame, changes: DataFrame, spec: DimensionSpe
 OPEN_FIRST = 1 << 62  # subtracted from an open version's id so it sorts first
 
 
-def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list,
+def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, cuts: DataFrame | bool,
             judge: bool = True) -> DataFrame:
     """Open versions and conformed raw rows in one sequence per brand.
 
@@ -130,7 +130,7 @@ def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list,
         "_ob": F.when(F.col("_o"), F.col(spec.batch)),
     })
     seq = scan_key_sequence(u, key, "_ord", prev=["_o"], max_before=[upd, "_ob"],
-                            first=["_o", spec.surrogate_key], hot=hot)
+                            first=["_o", spec.surrogate_key], cuts=cuts)
     reason = (F.when(F.col(upd).isNull(), F.lit("null_updated_at"))
               .when(F.col(upd) <= F.col(f"max_before_{upd}"), F.lit("not_later")))
     if not judge:
@@ -143,16 +143,13 @@ def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, hot: list,
                       F.when(~F.col("_o"), reason).alias("reason"))
 
 
-def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND,
-                    hot: list | None = None) -> DataFrame:
+def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
     """Captures whose times would give empty, inverted or undefined intervals.
 
     ``rows`` are the raw rows of the batches being loaded (copies allowed).
     Columns ``dw_id, id, dw_batch_id, updated_at, reason``.
     """
-    if hot is None:
-        hot = hot_keys(rows, spec.raw_key)
-    j = _judged(history, rows, spec, hot)
+    j = _judged(history, rows, spec, found_cuts(rows, spec.raw_key, spec.raw_version))
     return (j.where(~F.col("_copy") & F.col("reason").isNotNull())
             .select(F.col(spec.version_id).alias(spec.raw_version),
                     F.col(spec.natural_key).alias(spec.raw_key),
@@ -162,34 +159,34 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 # ---------------------------------------------------------- default rules
 
 def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
-            spec: DimensionSpec, hot: list | None, with_bad: bool = False,
+            spec: DimensionSpec, with_bad: bool = False,
             judge: bool = True) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_o`` marks
     former open versions and ``_next`` the following version's id.
 
     All three windows partition by the natural key, so the plan shuffles
-    once; the later windows only re-sort within partitions. With
+    once; the later windows only re-sort within partitions. If a brand is long
+    enough to be cut into segments, the first window has its own shuffle. With
     ``with_bad`` the bad captures come along too (conformed, with their
     ``reason``; ``reason`` is NULL on every other row), so a job can write
     the load and its quarantine in one pass.
     """
     key, vid, upd = spec.natural_key, spec.version_id, spec.updated
     rows = batch_rows(raw, batches, spec)
-    if hot is None:
-        hot = hot_keys(rows, spec.raw_key)
-    j = _judged(history, rows, spec, hot, judge)
+    cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
+    j = _judged(history, rows, spec, cuts, judge)
     cand = j.where(F.col("_o") | (~F.col("_copy") & F.col("reason").isNull()
                                   & (F.col("_open_batch").isNull()
                                      | (F.col(spec.batch) > F.col("_open_batch")))))
-    cand = cand.select(*spec.history_columns, "_o", "_open_sk")
+    cand = with_segments(cand.select(*spec.history_columns, "_o", "_open_sk"), key, vid, cuts)
 
-    seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), hot=hot)
+    seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), cuts=cuts)
     kept = (seq.where(F.col("_o") | F.col(f"prev_{vid}").isNull()
                       | ~same_state("prev_", "", spec.tracked))
-            .select(*spec.history_columns, "_o", "_open_sk"))
+            .select(*cand.columns))
 
     sk = spec.surrogate_key
-    seq2 = scan_key_sequence(kept, key, vid, nxt=[upd], first=[sk], hot=hot)
+    seq2 = scan_key_sequence(kept, key, vid, nxt=[upd], first=[sk], cuts=cuts)
     # The surrogate key is the open version's, else the first kept capture's
     # (a new row's key is its own version id); only that first capture of a
     # brand without an open version starts at created_at.
@@ -213,11 +210,11 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
 
 
 def chain_versions(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
-                   spec: DimensionSpec = BRAND, hot: list | None = None) -> DataFrame:
+                   spec: DimensionSpec = BRAND) -> DataFrame:
     """The versions a load of ``batches`` writes: each changed brand's former
     open version plus its real changes, re-chained. Unchanged brands give
     nothing."""
-    r = rechain(history, raw, batches, spec, hot)
+    r = rechain(history, raw, batches, spec)
     return r.where(~(F.col("_o") & F.col("_next").isNull())).select(*spec.history_columns)
 
 
@@ -249,7 +246,7 @@ def _batch_ids(batches) -> list[int] | None:
 
 
 def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpec = BRAND,
-                  hot: list | None = None, with_bad: bool = False, checkpoint=None) -> DataFrame:
+                  with_bad: bool = False, checkpoint=None) -> DataFrame:
     """Open versions plus the versions a load of ``batches`` writes (history
     columns, plus ``reason`` with ``with_bad``), equal to applying the batches
     one at a time with bad rows judged once over all of them.
@@ -261,13 +258,11 @@ def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSp
     ids = _batch_ids(batches)
     cols = list(spec.history_columns) + (["reason"] if with_bad else [])
     if ids is None or len(ids) <= 1:
-        return rechain(history, raw, ids, spec, hot, with_bad).select(*cols)
+        return rechain(history, raw, ids, spec, with_bad).select(*cols)
     rows = batch_rows(raw, ids, spec)
-    if hot is None:
-        hot = hot_keys(rows, spec.raw_key)
     irr = irregular_brands(rows, history, spec)
     if not irr.limit(1).count():
-        return rechain(history, raw, ids, spec, hot, with_bad).select(*cols)
+        return rechain(history, raw, ids, spec, with_bad).select(*cols)
     if checkpoint is None:
         from dimflow.plans.runtime import reliable_checkpoint
         checkpoint = reliable_checkpoint
@@ -276,14 +271,14 @@ def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSp
     opens = open_versions(history, spec).select(*spec.history_columns)
     regular = rechain(opens.join(irr, nk, "left_anti").select(*spec.history_columns),
                       raw.join(irr_raw, rk, "left_anti").select(*spec.raw_columns),
-                      ids, spec, hot, with_bad).select(*cols)
+                      ids, spec, with_bad).select(*cols)
     raw_irr = raw.join(irr_raw, rk, "left_semi").select(*spec.raw_columns)
     state = checkpoint(opens.join(irr, nk, "left_semi").select(*spec.history_columns))
-    bad = bad_change_rows(batch_rows(raw_irr, ids, spec), state, spec, hot)
+    bad = bad_change_rows(batch_rows(raw_irr, ids, spec), state, spec)
     clean = raw_irr.join(bad.select(v), v, "left_anti")
     parts = []
     for b in ids:
-        step = checkpoint(rechain(state, clean, [b], spec, hot, judge=False)
+        step = checkpoint(rechain(state, clean, [b], spec, judge=False)
                           .select(*spec.history_columns))
         state = open_versions(step, spec)
         parts.append(closed_versions(step, spec))
@@ -299,7 +294,7 @@ def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSp
 
 
 def scd2_load(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
-              spec: DimensionSpec = BRAND, hot: list | None = None) -> DataFrame:
+              spec: DimensionSpec = BRAND) -> DataFrame:
     """The whole history after loading ``batches``, equal to loading them one
     at a time (bad rows judged once over all of them).
 
@@ -307,7 +302,7 @@ def scd2_load(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFram
     captures go through the windows and come out re-chained, in one pass for
     every brand whose captures arrive in version-id order.
     """
-    r = rechain_exact(history, raw, batches, spec, hot)
+    r = rechain_exact(history, raw, batches, spec)
     return closed_versions(history, spec).select(*spec.history_columns).unionByName(r)
 
 
@@ -339,8 +334,7 @@ def history_full_rebuild(raw: DataFrame, spec: DimensionSpec = BRAND) -> DataFra
 
 # -------------------------------------------------------------- SQL rules
 
-def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec,
-                     hot: list | None = None) -> DataFrame:
+def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Open set after one batch by the legacy SQL load's rules, plus the rows it closed.
 
     ``rows`` are the batch's raw rows (repeated deliveries allowed). Every
@@ -351,16 +345,17 @@ def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec,
     second chains the open version and the changes by version id.
     """
     key, vid, upd, sk = spec.natural_key, spec.version_id, spec.updated, spec.surrogate_key
+    cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
     cand = (opens.select(*spec.history_columns).withColumn("_n", F.lit(False))
             .unionByName(conform(rows, spec).withColumn("_n", F.lit(True))))
     cand = cand.withColumn("_ord", F.when(F.col("_n"), F.col(vid))
                            .otherwise(F.col(vid) - F.lit(OPEN_FIRST)))
-    w1 = scan_key_sequence(cand, key, "_ord", prev=["_n"], first=["_n", *spec.tracked], hot=hot)
+    w1 = scan_key_sequence(cand, key, "_ord", prev=["_n"], first=["_n", *spec.tracked], cuts=cuts)
     copy = F.coalesce(F.col("prev__ord") == F.col("_ord"), F.lit(False))
     same_as_open = ~F.col("first__n") & same_state("first_", "", spec.tracked)
     kept = (w1.where(~F.col("_n") | (~copy & ~same_as_open))
             .select(*spec.history_columns, "_n"))
-    seq = scan_key_sequence(kept, key, vid, prev=[sk], nxt=[upd], hot=hot)
+    seq = scan_key_sequence(kept, key, vid, prev=[sk], nxt=[upd], cuts=cuts)
     first = F.col(f"prev_{vid}").isNull()
     cols = {
         sk: F.when(first, F.col(sk)).otherwise(F.col(f"prev_{sk}")),
@@ -389,14 +384,14 @@ def scd2_apply_batch_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFra
 
 def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterable[int],
                            spec: DimensionSpec = BRAND, checkpoint=None,
-                           checkpoint_every: int = 2) -> DataFrame:
+                           checkpoint_every: int = 1) -> DataFrame:
     """Apply the legacy SQL load's one-batch rules to each batch in ascending order.
 
     Batch boundaries matter under these rules, so this loops. Only the open
     set is carried from batch to batch: closed versions never change, so each
     step reads the open set and one batch of captures, whatever the size of
     the history. Every ``checkpoint_every`` steps the state is checkpointed
-    to cut the lineage; hot brands are counted once for all steps.
+    to cut the lineage.
     """
     spark = history.sparkSession
     if checkpoint is None:
@@ -407,12 +402,11 @@ def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterab
     opens = open_versions(history, spec).select(*spec.history_columns)
     if not ids:
         return opens.unionByName(parts[0])
-    hot = hot_keys(batch_rows(raw, ids, spec), spec.raw_key)
     pending_closed = []
     for i, b in enumerate(ids, 1):
         # A literal batch filter reaches the scan; no per-step broadcast.
         rows = raw.where(F.col(spec.raw_batch) == F.lit(b))
-        state = (rechain_sql_mode(opens, rows, spec, hot).select(*spec.history_columns))
+        state = (rechain_sql_mode(opens, rows, spec).select(*spec.history_columns))
         if i % checkpoint_every == 0 or i == len(ids):
             # The closed rows of the steps since the last checkpoint ride along,
             # so one write cuts the lineage of both.
@@ -433,8 +427,7 @@ def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterab
     return out
 
 
-def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpec = BRAND,
-                 hot: list | None = None) -> DataFrame:
+def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpec = BRAND) -> DataFrame:
     """What loading ``batches`` would do, per batch, without writing anything.
 
     Columns: ``dw_batch_id, raw_rows, captures, bad_rows, replays, repeats,
@@ -444,9 +437,8 @@ def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpe
     """
     key, vid, b = spec.natural_key, spec.version_id, spec.batch
     rows = batch_rows(raw, batches, spec)
-    if hot is None:
-        hot = hot_keys(rows, spec.raw_key)
-    j = _judged(history, rows, spec, hot)
+    cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
+    j = _judged(history, rows, spec, cuts)
     one = ~F.col("_copy")
     bad = one & F.col("reason").isNotNull()
     replay = (one & F.col("reason").isNull() & F.col("_open_batch").isNotNull()
@@ -459,7 +451,7 @@ def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpe
     )
     cand = (j.where(F.col("_o") | (one & F.col("reason").isNull() & ~replay))
             .select(*spec.history_columns, "_o"))
-    seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), hot=hot)
+    seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), cuts=cuts)
     new = seq.where(~F.col("_o") & (F.col(f"prev_{vid}").isNull()
                                     | ~same_state("prev_", "", spec.tracked)))
     kept = new.groupBy(b).agg(F.count(F.lit(1)).alias("new_versions"),
@@ -474,10 +466,6 @@ def load_preview(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpe
 
 # ------------------------------------------- legacy catch-up without a loop
 
-def _state(prefix: str, spec: DimensionSpec):
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in spec.tracked])
-
-
 def _legacy_open_states(caps: DataFrame, opens: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per (brand, batch): the open state the legacy load compares the batch with.
 
@@ -553,7 +541,7 @@ def scd2_catch_up_sql_mode_scan(history: DataFrame, raw: DataFrame, batch_ids: I
     odd_open = oinfo.where(F.col("_n_open") > 1).select(key)
     odd = odd.unionByName(odd_open).distinct()
 
-    hot = hot_keys(caps, key)
+    cuts = found_cuts(batch_rows(raw, ids, spec), spec.raw_key, spec.raw_version)
     fast_caps = caps.join(odd, key, "left_anti")
     fast_opens = opens.join(odd, key, "left_anti")
     before = _legacy_open_states(fast_caps, fast_opens, spec)
@@ -564,14 +552,15 @@ def scd2_catch_up_sql_mode_scan(history: DataFrame, raw: DataFrame, batch_ids: I
     touched = new.select(key).distinct()
     cand = (fast_opens.join(touched, key, "left_semi").withColumn("_n", F.lit(False))
             .unionByName(new.withColumn("_n", F.lit(True))))
-    seq = scan_key_sequence(cand, key, vid, prev=["_n", b, sk], nxt=[upd], hot=hot)
+    cand = with_segments(cand, key, vid, cuts)
+    seq = scan_key_sequence(cand, key, vid, prev=["_n", b, sk], nxt=[upd], cuts=cuts)
     has_prev = F.col(f"prev_{vid}").isNotNull()
     same_batch_new = has_prev & F.col("prev__n") & F.col("_n") & (F.col(f"prev_{b}") == F.col(b))
     reset = (F.when(~F.col("_n"), F.col(sk))
              .when(~has_prev, F.col(vid))
              .when(same_batch_new, F.col(f"prev_{vid}")))
     seq = seq.withColumn("_v", F.when(reset.isNotNull(), F.struct(F.col(vid).alias("o"), reset.alias("v"))))
-    seq2 = scan_key_sequence(seq, key, vid, max_before=["_v"], hot=hot)
+    seq2 = scan_key_sequence(seq, key, vid, max_before=["_v"], cuts=cuts)
     last = F.greatest(F.col("max_before__v"), F.col("_v"))
     cols = {
         sk: last["v"],

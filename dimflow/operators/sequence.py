@@ -3,14 +3,17 @@
 Many questions about a dimension compare a version with the one before it
 (same natural key, next smaller version id). A plain window
 ``partitionBy(key).orderBy(version)`` sends every row of a key to one task,
-and one source key can hold a large share of all rows. Here the hottest keys
-(by row count, at most ``cap`` of them, so the list that reaches the driver
-is bounded) are split into segments of ``width`` consecutive order values. As the
-order column is unique within a key (apart from exact copies), a segment
-holds at most ``width`` distinct rows.
-The window then runs per (key, segment); the first and last row of each
-segment are stitched to their neighbouring segments through a small table of
-segment ends, whose own window holds one row per segment.
+and one source key can hold a large share of all rows. Here each key's sequence
+is cut into segments of about ``SEGMENT_ROWS`` rows. The cuts are rows of the
+key itself, picked by a hash of their order value, so they lie where the key's
+rows lie and come out the same whenever a task runs again. The window runs per
+(key, segment); a table with one row per segment carries values across the cuts.
+
+Every key is treated alike. One with few rows has no cut and is one segment;
+if no key has a cut, adaptive execution finds the table of cuts empty and
+drops the joins with it, which leaves the plain window. A load chains several
+scans, so it looks for cuts first (:func:`found_cuts`) and plans plain windows
+with one shuffle if there are none.
 """
 
 from __future__ import annotations
@@ -20,23 +23,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000  # a key with more rows than this is split
-HOT_CAP = 1_000  # at most this many keys are split (bounds the broadcast)
-SEGMENT_WIDTH = 1 << 20  # order values per segment of a split key
+SEGMENT_ROWS = 1 << 20  # mean rows per segment
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int = HOT_ROWS, cap: int = HOT_CAP) -> list:
-    """The (at most ``cap``) keys holding more than ``threshold`` rows.
+def sequence_cuts(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Per key with cuts: ``key`` and ``_sq_cuts``, the sorted order values that end a segment.
 
-    Counting is a partial aggregation, so each task sends one row per key;
-    only the bounded list of hot keys reaches the driver.
+    One order value in ``SEGMENT_ROWS`` is a cut, so the table holds about 8 MB
+    for 10^12 rows, however they spread over keys. That makes it fit to broadcast.
     """
-    rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > threshold)
-            .orderBy(F.col("_rows").desc(), F.col(key))
-            .limit(cap)
-            .collect())
-    return [r[0] for r in rows]
+    cut = F.pmod(F.xxhash64(F.col(order).cast("long")), F.lit(SEGMENT_ROWS)) == 0
+    return (df.where(F.col(key).isNotNull() & cut).groupBy(key)
+            .agg(F.sort_array(F.collect_set(F.col(order).cast("long"))).alias("_sq_cuts")))
+
+
+def found_cuts(df: DataFrame, key: str, order: str) -> DataFrame | bool:
+    """The :func:`sequence_cuts` of ``df``, or False if no key has one (runs a job over two columns)."""
+    cuts = sequence_cuts(df, key, order)
+    return cuts if cuts.limit(1).count() else False
+
+
+def with_segments(df: DataFrame, key: str, order: str, cuts: DataFrame | bool) -> DataFrame:
+    """Add ``_sq_seg``, each row's segment: the number of its key's cuts below its order value.
+
+    Scans of one sequence that follow each other share a single shuffle if the
+    column is added once before them and kept between them. Without cuts
+    (False) ``df`` comes back as it is.
+    """
+    if cuts is False:
+        return df
+    steps = F.array(*[F.lit(1 << i) for i in range(29, -1, -1)])
+    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(  # binary search
+        F.get("_sq_cuts", n + step - 1) < F.col(order), n + step).otherwise(n))
+    seg = F.when(F.col("_sq_cuts").isNull(), F.lit(0)).otherwise(below)
+    return df.join(_small(cuts, key), key, "left").select(*df.columns, seg.alias("_sq_seg"))
+
+
+def _small(cuts: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(cuts.toDF(key, "_sq_cuts"))
 
 
 def _row(order: str, cols: Sequence[str]) -> Column:
@@ -52,10 +76,7 @@ def scan_key_sequence(
     max_before: Sequence[str] = (),
     first: Sequence[str] = (),
     *,
-    hot: list | None = None,
-    threshold: int = HOT_ROWS,
-    width: int = SEGMENT_WIDTH,
-    cap: int = HOT_CAP,
+    cuts: DataFrame | bool | None = None,
 ) -> DataFrame:
     """Add neighbour and running-maximum columns per ``key`` ordered by ``order``.
 
@@ -67,75 +88,47 @@ def scan_key_sequence(
     * ``first_<c>`` for ``c`` in ``first``: the value on the key's first row.
 
     ``order`` is an integral column, unique within a key except between exact
-    copies of one row (which are then neighbours). ``hot`` may
-    pass the hot keys (from :func:`hot_keys`) to share one count between calls.
-    Without hot keys this is one window; with them, the input is checkpointed
-    and the hot keys are split into segments stitched together again.
+    copies of one row (which are then neighbours). ``cuts`` may pass the
+    :func:`sequence_cuts` of the rows that ``df`` was made from, which saves
+    computing ``df`` once more to find them; any cuts give the same result.
+    False says that there are none (see :func:`found_cuts`).
+    A ``_sq_seg`` column from :func:`with_segments` is used and kept.
     """
-    if hot is None:
-        hot = hot_keys(df, key, threshold, cap)
-    if hot:
-        from dimflow.plans.runtime import reliable_checkpoint
-        df = reliable_checkpoint(df)
-        seg = F.when(F.col(key).isin(list(hot)), F.floor(F.col(order) / F.lit(width)))
-        d = df.withColumn("_sq_seg", F.coalesce(seg, F.lit(0)).cast("long"))
-    else:
-        d = df
-
-    w = Window.partitionBy(key, "_sq_seg").orderBy(order) if hot else Window.partitionBy(key).orderBy(order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    adds = []
-    if prev:
-        adds.append(F.lag(_row(order, prev)).over(w).alias("_sq_p"))
-    if nxt:
-        adds.append(F.lead(_row(order, nxt)).over(w).alias("_sq_n"))
-    for c in max_before:
-        adds.append(F.max(c).over(before).alias(f"_sq_m_{c}"))
-    if first:
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        adds.append(F.first(_row(order, first)).over(upto).alias("_sq_f"))
-    d = d.select("*", *adds)
-
-    if hot:
-        # Segment ends of the split keys, and their neighbours across segments.
-        aggs = []
-        if prev:
-            aggs.append(F.max_by(_row(order, prev), F.col(order)).alias("_sq_tail"))
-        if nxt:
-            aggs.append(F.min_by(_row(order, nxt), F.col(order)).alias("_sq_head"))
-        for c in max_before:
-            aggs.append(F.max(c).alias(f"_sq_sm_{c}"))
-        if first:
-            aggs.append(F.min_by(_row(order, first), F.col(order)).alias("_sq_fhead"))
-        ws = Window.partitionBy(key).orderBy("_sq_seg")
-        ends_cols = []
-        if prev:
-            ends_cols.append(F.lag("_sq_tail").over(ws).alias("_sq_ptail"))
-        if nxt:
-            ends_cols.append(F.lead("_sq_head").over(ws).alias("_sq_nhead"))
-        for c in max_before:
-            ends_cols.append(F.max(f"_sq_sm_{c}").over(ws.rowsBetween(Window.unboundedPreceding, -1))
-                             .alias(f"_sq_pm_{c}"))
-        if first:
-            ends_cols.append(F.first("_sq_fhead").over(
-                ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sq_kfirst"))
-        ends = (d.where(F.col(key).isin(list(hot))).groupBy(key, "_sq_seg").agg(*aggs)
-                .select(key, "_sq_seg", *ends_cols))
-        d = d.join(ends, [key, "_sq_seg"], "left")
-
-    out = []
+    if cuts is None:
+        cuts = sequence_cuts(df, key, order)
+    segmented = df if "_sq_seg" in df.columns else with_segments(df, key, order, cuts)
+
+    w = Window.partitionBy(key, *(["_sq_seg"] if cuts is not False else [])).orderBy(order)
+    segments = Window.partitionBy(key).orderBy("_sq_seg")
+    earlier = (Window.unboundedPreceding, -1)
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    # Per result: the value within the segment, the segment's own
+    # contribution to others, and what reaches a segment from the others.
+    inside, ends, across, out = [], [], {}, []
     if prev:
-        p = F.coalesce(F.col("_sq_p"), F.col("_sq_ptail")) if hot else F.col("_sq_p")
-        out += [p[c].alias(f"prev_{c}") for c in [order, *prev]]
+        inside.append(F.lag(_row(order, prev)).over(w).alias("_sq_p"))
+        ends.append(F.max_by(_row(order, prev), order).alias("_sq_tail"))
+        across["_sq_xp"] = F.lag("_sq_tail").over(segments)
+        out += [F.coalesce("_sq_p", "_sq_xp")[c].alias(f"prev_{c}") for c in [order, *prev]]
     if nxt:
-        n = F.coalesce(F.col("_sq_n"), F.col("_sq_nhead")) if hot else F.col("_sq_n")
-        out += [n[c].alias(f"next_{c}") for c in [order, *nxt]]
+        inside.append(F.lead(_row(order, nxt)).over(w).alias("_sq_n"))
+        ends.append(F.min_by(_row(order, nxt), order).alias("_sq_head"))
+        across["_sq_xn"] = F.lead("_sq_head").over(segments)
+        out += [F.coalesce("_sq_n", "_sq_xn")[c].alias(f"next_{c}") for c in [order, *nxt]]
     for c in max_before:
-        m = F.greatest(F.col(f"_sq_m_{c}"), F.col(f"_sq_pm_{c}")) if hot else F.col(f"_sq_m_{c}")
-        out.append(m.alias(f"max_before_{c}"))
+        inside.append(F.max(c).over(w.rowsBetween(*earlier)).alias(f"_sq_m_{c}"))
+        ends.append(F.max(c).alias(f"_sq_top_{c}"))
+        across[f"_sq_xm_{c}"] = F.max(f"_sq_top_{c}").over(segments.rowsBetween(*earlier))
+        out.append(F.greatest(f"_sq_m_{c}", f"_sq_xm_{c}").alias(f"max_before_{c}"))
     if first:
-        f = (F.when(F.col("_sq_kfirst").isNotNull(), F.col("_sq_kfirst")).otherwise(F.col("_sq_f"))
-             if hot else F.col("_sq_f"))
-        out += [f[c].alias(f"first_{c}") for c in first]
-    return d.select(*df.columns, *out)
-
+        inside.append(F.first(_row(order, first)).over(w.rowsBetween(*upto)).alias("_sq_f"))
+        ends.append(F.min_by(_row(order, first), order).alias("_sq_start"))
+        across["_sq_xf"] = F.first("_sq_start").over(segments.rowsBetween(*upto))
+        out += [F.coalesce("_sq_xf", "_sq_f")[c].alias(f"first_{c}") for c in first]
+
+    rows = segmented.select("*", *inside)
+    if cuts is False:
+        return rows.withColumns({c: F.lit(None) for c in across}).select(*df.columns, *out)
+    carried = (segmented.join(_small(cuts, key), key, "left_semi").groupBy(key, "_sq_seg").agg(*ends)
+               .select(key, "_sq_seg", *[v.alias(c) for c, v in across.items()]))
+    return rows.join(carried, [key, "_sq_seg"], "left").select(*df.columns, *out)

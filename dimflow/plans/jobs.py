@@ -19,7 +19,6 @@ from dimflow.operators import audit as A
 from dimflow.operators import batches as B
 from dimflow.operators import current as C
 from dimflow.operators import history as H
-from dimflow.operators.sequence import hot_keys
 from dimflow.plans.warehouse import Warehouse
 from dimflow.sources import change_files as CF
 
@@ -65,11 +64,9 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
     _step(stop_after, "start")
 
     history, raw = wh.history(), wh.raw()
-    batches = pending
-    hot = hot_keys(H.batch_rows(raw, batches, spec), spec.raw_key)
     # One pass writes the open set, the newly closed versions and the
     # quarantined captures with their reason.
-    wh.write_history_run(H.rechain_exact(history, raw, batches, spec, hot, with_bad=True),
+    wh.write_history_run(H.rechain_exact(history, raw, pending, spec, with_bad=True),
                          max(pending), start)
     _step(stop_after, "write")
 

@@ -1,31 +1,63 @@
-"""The hot-key split gives the same neighbours as a plain window."""
+"""Sequences cut into segments give the same rows as one plain window per key."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dimflow.operators import history as H
-from dimflow.operators.sequence import scan_key_sequence
-from dimflow.queries.history_load import _tables
+from dimflow.operators import sequence
+from dimflow.operators.raw import surrogate_key_lookup_as_of
+from dimflow.queries import history_load, reports
 from helpers import spark_rows
 
 
-def test_split_equals_plain_window(spark, sf0001):
-    raw, hist, _ = _tables(spark, sf0001)
-    df = raw.dropDuplicates(["dw_id"]).select("dw_id", "id", "updated_at", "name")
-    kw = dict(prev=["name"], nxt=["updated_at"], max_before=["updated_at"], first=["name"])
-    plain = scan_key_sequence(df, "id", "dw_id", hot=[], **kw)
-    # Split every key with more than 20 rows into segments of 2**36 ids.
-    split = scan_key_sequence(df, "id", "dw_id", threshold=20, width=1 << 36, **kw)
-    assert spark_rows(plain) == spark_rows(split)
-
-
-def test_split_load_equals_plain_load(spark, sf0001):
-    raw, hist, audit = _tables(spark, sf0001)
-    from dimflow.operators.batches import pending_batches
-    from dimflow.spec import EXTRACT_JOB, HISTORY_JOB
-    p = pending_batches(audit, EXTRACT_JOB, HISTORY_JOB).select("dw_batch_id")
-    hot = [r[0] for r in raw.groupBy("id").count().where(F.col("count") > 20).collect()]
-    plain = H.scd2_load(hist, raw, p, hot=[])
-    split = H.scd2_load(hist, raw, p, hot=hot)
-    assert spark_rows(plain) == spark_rows(split)
+@pytest.fixture
+def short_segments(monkeypatch):
+    monkeypatch.setattr(sequence, "SEGMENT_ROWS", 8)
+
+
+def test_many_large_keys_equal_plain_windows(spark, short_segments):
+    # 1,500 keys of 40 rows, one of 5,000, and rows without a key; order values are uneven.
+    rows = (spark.range(65_100).select(
+        F.when(F.col("id") < 60_000, F.col("id") % 1500).when(F.col("id") < 65_000, 9999).alias("k"),
+        (F.col("id") * F.col("id")).alias("o"),
+        F.when(F.col("id") % 3 > 0, F.xxhash64("id") % 1000).alias("x")))
+    got = sequence.scan_key_sequence(rows, "k", "o", prev=["x"], nxt=["x"], max_before=["x"], first=["x"])
+    w = Window.partitionBy("k").orderBy("o")
+    want = rows.select(
+        "*", F.lag("o").over(w), F.lag("x").over(w), F.lead("o").over(w), F.lead("x").over(w),
+        F.max("x").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        F.first("x").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    assert sequence.sequence_cuts(rows, "k", "o").count() > 1000
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_as_of_lookup_of_a_large_key(spark, short_segments):
+    # One brand with a version per minute, each looked up half a minute in.
+    start = F.timestamp_seconds(F.col("id") * 60).cast("timestamp_ntz")
+    history = spark.range(2000).select(
+        F.lit(1).cast("long").alias("ops_brand_id"), F.col("id").alias("brand_hist_id"),
+        (F.col("id") + 7).alias("brand_id"), start.alias("from_time"),
+        (start + F.expr("INTERVAL 59 SECONDS")).alias("to_time"))
+    facts = spark.range(2000).select("id", F.lit(1).cast("long").alias("k"),
+                                     (start + F.expr("INTERVAL 30 SECONDS")).alias("at"))
+    got = surrogate_key_lookup_as_of(facts, history, "k", "at").select("id", "brand_id")
+    assert {(r.id, r.brand_id) for r in got.collect()} == {(i, i + 7) for i in range(2000)}
+
+
+@pytest.mark.parametrize("query", [history_load.scd2_catch_up, history_load.scd2_catch_up_sql_mode,
+                                   reports.history_compaction, reports.batch_change_summary])
+def test_queries_do_not_depend_on_segments(spark, sf0001, monkeypatch, query):
+    whole = spark_rows(query(spark, sf0001))
+    monkeypatch.setattr(sequence, "SEGMENT_ROWS", 8)
+    assert spark_rows(query(spark, sf0001)) == whole
+
+
+def test_reports_start_no_job_while_they_are_built(spark, sf0001):
+    reports.version_attribute_changes(spark, sf0001)  # reads the files' schema once
+    spark.sparkContext.setJobGroup("building", "")
+    history = spark.createDataFrame([], "ops_brand_id long, brand_hist_id long, deleted_at timestamp_ntz")
+    sequence.scan_key_sequence(history, "ops_brand_id", "brand_hist_id", prev=["deleted_at"])
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("rest", "")
