@@ -42,10 +42,10 @@ def scd1_refresh(current: DataFrame, history: DataFrame, mark: int,
 def revised_rows_with_delta(current: DataFrame, history: DataFrame, mark: int,
                             spec: DimensionSpec = BRAND) -> DataFrame:
     """The legacy staging output: each current row once per closed version at
-    or below ``mark`` with its surrogate key, plus the delta. Duplicates stay."""
+    or below ``mark`` with its surrogate key, plus the delta. Duplicates stay.
+    A version without an end time counts as neither closed nor open."""
     sk = spec.surrogate_key
-    closed = (history.where(~F.coalesce(spec.is_open(), F.lit(False))
-                            & (F.col(spec.batch) <= F.lit(mark)))
+    closed = (history.where(~spec.is_open() & (F.col(spec.batch) <= F.lit(mark)))
               .select(sk))
     part1 = current.join(closed, sk, "inner").select(*spec.current_columns)
     return part1.unionByName(current_delta(history, mark, spec))

@@ -16,9 +16,10 @@ The default rules load a set of batches in one pass:
    before the next begins, the last stays open.
 
 The plan is one lineage of three windows over the natural key (bad rows,
-repeats, chaining). Every open version takes part, so unchanged ones come
-out exactly as they went in; closed versions never change and bypass the
-windows. The windows are skew-safe (see :mod:`dimflow.operators.sequence`).
+repeats, chaining). Only the open versions of brands that the batches deliver
+take part; all other open versions and the closed ones never change and bypass
+the windows. A brand without a real change keeps its rows exactly, even if it
+has several open versions. The windows are skew-safe (see :mod:`dimflow.operators.sequence`).
 
 The ``*_sql_mode`` functions reproduce the legacy warehouse's one-batch SQL load
 instead: a capture is compared with the open version only, the surrogate key
@@ -98,6 +99,14 @@ def detect_changes(conformed: DataFrame, history: DataFrame, spec: DimensionSpec
     return conformed.join(o, cond, "left_anti")
 
 
+def split_open_versions(history: DataFrame, keys: DataFrame, spec: DimensionSpec = BRAND) -> tuple[DataFrame, DataFrame]:
+    """Open versions of the brands in ``keys`` (one column), and those of all other brands."""
+    opens = open_versions(history, spec).select(*spec.history_columns)
+    keys = keys.toDF("_k").distinct()
+    same = F.col(spec.natural_key).eqNullSafe(F.col("_k"))
+    return opens.join(keys, same, "left_semi"), opens.join(keys, same, "left_anti")
+
+
 def versions_to_close(history: DataFrame, changes: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
     """Open versions of the brands that have at least one change."""
     keys = changes.select(spec.natural_key).distinct()
@@ -161,11 +170,11 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
             spec: DimensionSpec, with_bad: bool = False,
             judge: bool = True) -> DataFrame:
-    """All open versions plus the kept captures, chained. Column ``_o`` marks
-    former open versions and ``_next`` the following version's id.
+    """All open versions plus the kept captures, chained. Column ``_changed``
+    marks the rows of brands with a real change; all others are as they were.
 
-    All three windows partition by the natural key, so the plan shuffles
-    once; the later windows only re-sort within partitions. If a brand is long
+    All three windows partition by the natural key, so they share one
+    shuffle; the later windows only re-sort within partitions. If a brand is long
     enough to be cut into segments, the first window has its own shuffle. With
     ``with_bad`` the bad captures come along too (conformed, with their
     ``reason``; ``reason`` is NULL on every other row), so a job can write
@@ -174,7 +183,8 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
     key, vid, upd = spec.natural_key, spec.version_id, spec.updated
     rows = batch_rows(raw, batches, spec)
     cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
-    j = _judged(history, rows, spec, cuts, judge)
+    delivered, others = split_open_versions(history, rows.select(spec.raw_key), spec)
+    j = _judged(delivered, rows, spec, cuts, judge)
     cand = j.where(F.col("_o") | (~F.col("_copy") & F.col("reason").isNull()
                                   & (F.col("_open_batch").isNull()
                                      | (F.col(spec.batch) > F.col("_open_batch")))))
@@ -186,7 +196,8 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
             .select(*cand.columns))
 
     sk = spec.surrogate_key
-    seq2 = scan_key_sequence(kept, key, vid, nxt=[upd], first=[sk], cuts=cuts)
+    seq2 = scan_key_sequence(kept.withColumn("_new", ~F.col("_o")), key, vid,
+                             nxt=[upd], first=[sk], max_all=["_new"], cuts=cuts)
     # The surrogate key is the open version's, else the first kept capture's
     # (a new row's key is its own version id); only that first capture of a
     # brand without an open version starts at created_at.
@@ -199,13 +210,14 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
         spec.valid_to: (F.when(F.col(f"next_{vid}").isNull(), spec.open_end_lit())
                         .otherwise(F.col(f"next_{upd}") - spec.tick())),
     }
-    out = seq2.select(*[(cols[c] if c in cols else F.col(c)).alias(c)
-                        for c in spec.history_columns],
-                      "_o", F.col(f"next_{vid}").alias("_next"))
+    changed = F.col("max_all__new")
+    out = seq2.select(*[(F.when(changed, cols[c]).otherwise(F.col(c)) if c in cols else F.col(c)).alias(c)
+                        for c in spec.history_columns], changed.alias("_changed"))
+    out = out.unionByName(others.withColumn("_changed", F.lit(False)))
     if not with_bad:
         return out
     bad = (j.where(~F.col("_copy") & F.col("reason").isNotNull())
-           .select(*spec.history_columns, "_o", F.lit(None).cast("long").alias("_next"), "reason"))
+           .select(*spec.history_columns, F.lit(False).alias("_changed"), "reason"))
     return out.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
@@ -214,8 +226,7 @@ def chain_versions(history: DataFrame, raw: DataFrame, batches: "list[int] | Dat
     """The versions a load of ``batches`` writes: each changed brand's former
     open version plus its real changes, re-chained. Unchanged brands give
     nothing."""
-    r = rechain(history, raw, batches, spec)
-    return r.where(~(F.col("_o") & F.col("_next").isNull())).select(*spec.history_columns)
+    return rechain(history, raw, batches, spec).where("_changed").select(*spec.history_columns)
 
 
 def irregular_brands(rows: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
@@ -298,9 +309,9 @@ def scd2_load(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFram
     """The whole history after loading ``batches``, equal to loading them one
     at a time (bad rows judged once over all of them).
 
-    Closed versions stream through with a filter; the open set and the new
-    captures go through the windows and come out re-chained, in one pass for
-    every brand whose captures arrive in version-id order.
+    Closed versions and those of brands without a capture stream through; the
+    others go through the windows with the new captures and come out re-chained,
+    in one pass for every brand whose captures arrive in version-id order.
     """
     r = rechain_exact(history, raw, batches, spec)
     return closed_versions(history, spec).select(*spec.history_columns).unionByName(r)
@@ -334,28 +345,19 @@ def history_full_rebuild(raw: DataFrame, spec: DimensionSpec = BRAND) -> DataFra
 
 # -------------------------------------------------------------- SQL rules
 
-def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Open set after one batch by the legacy SQL load's rules, plus the rows it closed.
+def rechain_sql_mode(history: DataFrame, rows: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+    """One batch by the legacy SQL load's rules: the rows it inserts, and the open versions it leaves alone.
 
-    ``rows`` are the batch's raw rows (repeated deliveries allowed). Every
-    open version takes part; brands without a change come out as they went
-    in. ``_n`` marks new rows, ``_next`` the following version's id. One
-    shuffle: a first window (open version ordered first) drops repeated
-    deliveries and compares each capture with the brand's open version, a
-    second chains the open version and the changes by version id.
+    ``rows`` are the batch's raw rows (repeated deliveries allowed). Captures
+    that differ from every open version of their brand are changes; these and
+    the changed brands' open versions are chained by version id.
     """
     key, vid, upd, sk = spec.natural_key, spec.version_id, spec.updated, spec.surrogate_key
-    cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
-    cand = (opens.select(*spec.history_columns).withColumn("_n", F.lit(False))
-            .unionByName(conform(rows, spec).withColumn("_n", F.lit(True))))
-    cand = cand.withColumn("_ord", F.when(F.col("_n"), F.col(vid))
-                           .otherwise(F.col(vid) - F.lit(OPEN_FIRST)))
-    w1 = scan_key_sequence(cand, key, "_ord", prev=["_n"], first=["_n", *spec.tracked], cuts=cuts)
-    copy = F.coalesce(F.col("prev__ord") == F.col("_ord"), F.lit(False))
-    same_as_open = ~F.col("first__n") & same_state("first_", "", spec.tracked)
-    kept = (w1.where(~F.col("_n") | (~copy & ~same_as_open))
-            .select(*spec.history_columns, "_n"))
-    seq = scan_key_sequence(kept, key, vid, prev=[sk], nxt=[upd], cuts=cuts)
+    changes = detect_changes(conform(rows.dropDuplicates([spec.raw_version]), spec), history, spec)
+    taken, others = split_open_versions(history, changes.select(key), spec)
+    cand = taken.withColumn("_n", F.lit(False)).unionByName(changes.withColumn("_n", F.lit(True)))
+    seq = scan_key_sequence(cand, key, vid, prev=[sk], nxt=[upd],
+                            cuts=found_cuts(rows, spec.raw_key, spec.raw_version))
     first = F.col(f"prev_{vid}").isNull()
     cols = {
         sk: F.when(first, F.col(sk)).otherwise(F.col(f"prev_{sk}")),
@@ -364,22 +366,20 @@ def rechain_sql_mode(opens: DataFrame, rows: DataFrame, spec: DimensionSpec) ->
         spec.valid_to: F.when(F.col(f"next_{vid}").isNull(), spec.open_end_lit())
         .otherwise(F.col(f"next_{upd}") - spec.tick()),
     }
-    return seq.select(*[(cols[c] if c in cols else F.col(c)).alias(c)
-                        for c in spec.history_columns], "_n", F.col(f"next_{vid}").alias("_next"))
+    return seq.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in spec.history_columns]), others
 
 
 def chain_versions_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                             spec: DimensionSpec = BRAND) -> DataFrame:
     """Rows the legacy SQL load inserts for one batch: taken-out open versions and new rows."""
-    r = rechain_sql_mode(open_versions(history, spec), batch_rows(raw, batch, spec), spec)
-    return r.where(F.col("_n") | F.col("_next").isNotNull()).select(*spec.history_columns)
+    return rechain_sql_mode(history, batch_rows(raw, batch, spec), spec)[0]
 
 
 def scd2_apply_batch_sql_mode(history: DataFrame, raw: DataFrame, batch: DataFrame,
                               spec: DimensionSpec = BRAND) -> DataFrame:
     """The whole history after one batch by the legacy SQL load's rules."""
-    r = rechain_sql_mode(open_versions(history, spec), batch_rows(raw, batch, spec), spec)
-    return closed_versions(history, spec).unionByName(r.select(*spec.history_columns))
+    chain, others = rechain_sql_mode(history, batch_rows(raw, batch, spec), spec)
+    return closed_versions(history, spec).unionByName(others).unionByName(chain)
 
 
 def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterable[int],
@@ -406,7 +406,8 @@ def scd2_catch_up_sql_mode(history: DataFrame, raw: DataFrame, batch_ids: Iterab
     for i, b in enumerate(ids, 1):
         # A literal batch filter reaches the scan; no per-step broadcast.
         rows = raw.where(F.col(spec.raw_batch) == F.lit(b))
-        state = (rechain_sql_mode(opens, rows, spec).select(*spec.history_columns))
+        chain, others = rechain_sql_mode(opens, rows, spec)
+        state = chain.unionByName(others)
         if i % checkpoint_every == 0 or i == len(ids):
             # The closed rows of the steps since the last checkpoint ride along,
             # so one write cuts the lineage of both.

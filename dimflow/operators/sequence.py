@@ -75,6 +75,7 @@ def scan_key_sequence(
     nxt: Sequence[str] = (),
     max_before: Sequence[str] = (),
     first: Sequence[str] = (),
+    max_all: Sequence[str] = (),
     *,
     cuts: DataFrame | bool | None = None,
 ) -> DataFrame:
@@ -85,7 +86,8 @@ def scan_key_sequence(
     * ``next_<c>`` for ``c`` in ``nxt`` (plus ``next_<order>``): the following row;
     * ``max_before_<c>`` for ``c`` in ``max_before``: the largest non-NULL value
       among all earlier rows of the key;
-    * ``first_<c>`` for ``c`` in ``first``: the value on the key's first row.
+    * ``first_<c>`` for ``c`` in ``first``: the value on the key's first row;
+    * ``max_all_<c>`` for ``c`` in ``max_all``: the largest non-NULL value of the key.
 
     ``order`` is an integral column, unique within a key except between exact
     copies of one row (which are then neighbours). ``cuts`` may pass the
@@ -102,6 +104,7 @@ def scan_key_sequence(
     segments = Window.partitionBy(key).orderBy("_sq_seg")
     earlier = (Window.unboundedPreceding, -1)
     upto = (Window.unboundedPreceding, Window.currentRow)
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     # Per result: the value within the segment, the segment's own
     # contribution to others, and what reaches a segment from the others.
     inside, ends, across, out = [], [], {}, []
@@ -125,6 +128,11 @@ def scan_key_sequence(
         ends.append(F.min_by(_row(order, first), order).alias("_sq_start"))
         across["_sq_xf"] = F.first("_sq_start").over(segments.rowsBetween(*upto))
         out += [F.coalesce("_sq_xf", "_sq_f")[c].alias(f"first_{c}") for c in first]
+    for c in max_all:
+        inside.append(F.max(c).over(w.rowsBetween(*whole)).alias(f"_sq_a_{c}"))
+        ends.append(F.max(c).alias(f"_sq_all_{c}"))
+        across[f"_sq_xa_{c}"] = F.max(f"_sq_all_{c}").over(segments.rowsBetween(*whole))
+        out.append(F.greatest(f"_sq_a_{c}", f"_sq_xa_{c}").alias(f"max_all_{c}"))
 
     rows = segmented.select("*", *inside)
     if cuts is False:

@@ -107,7 +107,7 @@ def run_dimension_load(wh: Warehouse, start: str | None = None, end: str | None
     return run_current_job(wh, start, end, None if stop_after is None else stop_after)
 
 
-def run_legacy_staging(wh: Warehouse, table_name: str = "dim_brands",
+def run_legacy_staging(wh: Warehouse, table_name: str = "brand_current",
                        table_path: str | None = None, mode: str = "overwrite") -> DataFrame:
     """The old staging job: find the next pending batch and the legacy batch
     pair, rebuild current rows the legacy way and save them as a catalog table."""

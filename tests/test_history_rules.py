@@ -77,6 +77,30 @@ def test_repeated_state(spark):
     assert [(g[0], g[1]) for g in got] == [(10, 10), (20, 10), (30, 20)]
 
 
+@pytest.mark.parametrize("sql_mode", [False, True])
+def test_two_open_versions_without_a_change_stay(spark, sql_mode):
+    h = [hist_row(10, "a", sk=1), hist_row(12, "b", sk=2), hist_row(11, "c", key=8)]
+    as_they_were = [(10, 1, t(10), OPEN), (11, 11, t(11), OPEN), (12, 2, t(12), OPEN)]
+    assert run(spark, h, [raw_row(20, "x", key=9)], sql_mode=sql_mode)[:3] == as_they_were
+    assert run(spark, h, [raw_row(20, "b")], sql_mode=sql_mode) == as_they_were
+
+
+def test_legacy_load_compares_with_every_open_version(spark):
+    h = [hist_row(10, "a", sk=1), hist_row(12, "b", sk=2)]
+    got = run(spark, h, [raw_row(20, "b"), raw_row(30, "c")], sql_mode=True)
+    assert got == [(10, 1, t(10), t(12) - US), (12, 1, t(12), t(30) - US), (30, 2, t(30), OPEN)]
+
+
+def test_legacy_current_rows_repeat_per_closed_version(spark):
+    from dimflow.operators.current import current_rebuild, revised_rows_with_delta
+    h = spark.createDataFrame([
+        hist_row(10, "a", to=t(11)), hist_row(11, "b", sk=10, to=t(12)), hist_row(12, "c", sk=10),  # two closed versions
+        hist_row(20, "d", key=8, to=None), hist_row(21, "e", sk=20, key=8),  # one without an end time
+        hist_row(30, "f", key=9, batch=4)], HISTORY_SCHEMA)
+    got = revised_rows_with_delta(current_rebuild(h), h, 3).select("brand_id", "brand_name").collect()
+    assert sorted(map(tuple, got)) == [(10, "c"), (10, "c"), (30, "f")]
+
+
 def test_null_differs_from_standin(spark):
     got = run(spark, [hist_row(10, "a")], [raw_row(20, "a", vendor=-1)])
     assert [g[0] for g in got] == [10, 20]
