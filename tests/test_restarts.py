@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import format_ts
+from dimflow.operators import audit
 from dimflow.plans import jobs
 from dimflow.plans.warehouse import Warehouse
 from dimflow.sources.tables import AUDIT_SCHEMA, CHANGE_FILES_SCHEMA, RAW_SCHEMA, read_table
@@ -96,6 +97,21 @@ def test_load_continues_after_a_broken_log_write(spark, sf0001):
     assert wh.audit().where("status = 'end' and enddate is null").where(F.col("transname") == wh.spec.history_job).isEmpty()
 
 
+def test_history_of_many_runs_has_a_short_plan(spark, sf0001):
+    wh = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="wh-"))
+    before, start = wh.history(), "2024-07-01 00:00:00"
+    opens = before.where(wh.spec.is_open())
+    for batch in range(90_001, 90_007):  # each run closes one version, made up for the test
+        closed = opens.limit(1).withColumns({"brand_hist_id": F.lit(-batch).cast("long"), "to_time": F.col("from_time")})
+        wh.write_history_run(opens.unionByName(closed), batch, start)
+        runs = audit.run_rows(spark, [(wh.spec.history_job, batch, start)])
+        wh.commit_audit(audit.audit_complete(audit.audit_start(wh.audit(), runs), runs))
+    after = wh.history()
+    assert after._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 3
+    assert spark_rows(after.where("brand_hist_id > 0")) == spark_rows(before)
+    assert {r[0] for r in after.where("brand_hist_id < 0").select("brand_hist_id").collect()} == set(range(-90_006, -90_000))
+
+
 def test_timestamps_as_text_do_not_depend_on_the_session_zone(spark):
     times = spark.sql("select timestamp_ntz'2024-03-10 02:30:00' a, timestamp_ntz'2024-03-10 02:30:00.0012' b, cast(null as timestamp_ntz) c")
     zone = spark.conf.get("spark.sql.session.timeZone")
