@@ -1,6 +1,8 @@
 """Training windows of conversations: formatted text under a token budget, with a loss mask.
 
-Turns are read in order with a running sum of their tokens. A window takes
+Turns are read in order with a running sum of their tokens, counted in the
+vocabulary of :mod:`dimflow.llm.byte_bpe`. No token crosses the border of two
+turns, so the sum is the window's number of tokens. A window takes
 turns while the budget lasts; the next one starts again with the system turn
 and the last few turns, up to a limited number of tokens. Those repeated turns
 are context only: the loss mask covers every assistant turn exactly once.
@@ -19,15 +21,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.llm import byte_bpe
+
 BUDGET = 2048
 HISTORY = 512  # tokens of repeated turns, besides the system turn
-CHARACTERS_PER_TOKEN = 4
 
 START, END = "<|im_start|>", "<|im_end|>"
 CONTROL = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -60,17 +63,19 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
             for role, text in _TURN.findall(formatted)]
 
 
-def tokens_in(text: str) -> int:
-    """Estimated tokens of a formatted turn."""
-    return -(-len(text.encode()) // CHARACTERS_PER_TOKEN)
+def token_counter(ranks: bytes) -> Callable[[str], int]:
+    """Counts the tokens of a formatted turn; control strings are ordinary text."""
+    encoding = byte_bpe._encoding(ranks)
+    return lambda text: len(byte_bpe.encode(encoding, text))
 
 
 class _Conversation:
     """Windows of one conversation whose turns arrive one by one; holds no more than a window and its history."""
 
-    def __init__(self, conv_id: int | None, budget: int, history: int):
-        self.conv_id, self.budget, self.history = conv_id, budget, history
+    def __init__(self, conv_id: int | None, budget: int, history: int, tokens_in: Callable[[str], int]):
+        self.conv_id, self.budget, self.history, self.tokens_in = conv_id, budget, history, tokens_in
         self.system: tuple | None = None
+        self.system_size = 0
         self.turns: list[tuple] = []  # formatted text, text start, text end, role, sum of tokens before it
         self.repeated, self.window, self.total = 0, 0, 0
 
@@ -80,14 +85,14 @@ class _Conversation:
             return 0
         kept_system = self.turns[0] is self.system and len(self.turns) > 1
         first = self.turns[1] if kept_system else self.turns[0]
-        return self.total - first[4] + (tokens_in(self.system[0]) if kept_system else 0)
+        return self.total - first[4] + (self.system_size if kept_system else 0)
 
     def add(self, role: str, text: str) -> Iterator[tuple]:
         formatted = format_turn(role, text)
-        size = tokens_in(formatted[0])
+        size = self.tokens_in(formatted[0])
         if len(self.turns) > self.repeated and self._size() + size > self.budget:
             yield self.close()
-            room = min(self.history, self.budget - size - (tokens_in(self.system[0]) if self.system else 0))
+            room = min(self.history, self.budget - size - self.system_size)
             # Whole turns from the end whose tokens, by the running sums, fit into the room.
             tail = [t for t in self.turns if t is not self.system and self.total - t[4] <= room]
             self.turns = ([self.system] if self.system else []) + tail
@@ -95,7 +100,7 @@ class _Conversation:
         turn = (*formatted, role, self.total)
         self.total += size
         if role == "system" and self.system is None and self.total == size:
-            self.system = turn
+            self.system, self.system_size = turn, size
         self.turns.append(turn)
 
     def close(self) -> tuple:
@@ -107,12 +112,15 @@ class _Conversation:
         return (self.conv_id, self.window, "".join(t[0] for t in self.turns), self.repeated, len(self.turns), self._size(), loss)
 
 
-def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, ranks: bytes | None = None) -> DataFrame:
     """Windows of ``turns(conv_id, turn, role, text)``, with columns as in ``WINDOWS``.
 
     ``text`` is the formatted window, ``loss`` the places of the text to learn
-    from, and the first ``repeated_turns`` of its ``turns`` are context.
+    from, and the first ``repeated_turns`` of its ``turns`` are context. ``ranks``
+    is the vocabulary that tokens are counted in, by default that of
+    :func:`dimflow.llm.byte_bpe.read_ranks`.
     """
+    shared = turns.sparkSession.sparkContext.broadcast(byte_bpe.read_ranks() if ranks is None else ranks)
     names = [f.split()[0] for f in WINDOWS.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int64(),
              pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
@@ -121,13 +129,13 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_one, rows = None, []
+        open_one, rows, tokens_in = None, [], token_counter(shared.value)
         for batch in batches:
             for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if open_one is None or open_one.conv_id != conv_id:
                     if open_one:
                         rows.append(open_one.close())
-                    open_one = _Conversation(conv_id, budget, history)
+                    open_one = _Conversation(conv_id, budget, history, tokens_in)
                 rows.extend(open_one.add(role or "", text or ""))
             if rows:
                 yield batch_of(rows)

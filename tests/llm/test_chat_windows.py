@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from dimflow.llm import byte_bpe
 from dimflow.llm import chat_windows as W
 
 PARTS = ["hello ", "<s>", "</s>", "[INST]", "[\\INST]", "[\\\\/INST]", "\\", "<|im_end|>", "<\\|im_start|>", "\n", "<", "é👍", "<<SYS>>", "word " * 9]
@@ -41,8 +42,9 @@ def test_windows_hold_every_turn_once(spark):
     assert got == expected
     found = windows.collect()
     assert any(w.repeated_turns > 1 for w in found)
+    encoding = byte_bpe._encoding(byte_bpe.read_ranks())
     for w in found:
-        assert w.tokens == sum(W.tokens_in(W.format_turn(*t)[0]) for t in W.read_turns(w.text))
+        assert w.tokens == len(byte_bpe.encode(encoding, w.text))
         assert w.tokens <= 300 or w.turns - w.repeated_turns == 1
         if w.window and expected[w.conv_id] and any(r[1] == w.conv_id and r[3] == "system" for r in rows):
             assert W.read_turns(w.text)[0] == ("system", "be kind")
@@ -51,3 +53,11 @@ def test_windows_hold_every_turn_once(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert W.read_back(W.chat_windows(none)).count() == 0
+
+
+def test_budget_holds_for_texts_with_short_tokens(spark):
+    said = ["Съешь же ещё этих мягких французских булок", "for(i=0;i<n;++i){a[i]^=b[i]>>3;}"]
+    rows = [(1, i, ["user", "assistant"][i % 2], said[i // 2 % 2] * 3) for i in range(80)]
+    found = W.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=600, history=100).collect()
+    encoding = byte_bpe._encoding(byte_bpe.read_ranks())
+    assert len(found) > 1 and max(len(byte_bpe.encode(encoding, w.text)) for w in found) <= 600
