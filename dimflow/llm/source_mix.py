@@ -111,7 +111,13 @@ def mix_sources(docs: DataFrame, shares: DataFrame | None = None, doc_id: str =
     return ranked.select(*[F.col(f"`{c}`") for c in own], place.alias("mix_block"), (F.col("_rank") % block_rows).cast("int").alias("mix_row"))
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` in the order of the mix, so that files written from it hold the target weights."""
-    mixed = mix_sources(docs, **options)
-    return (mixed.repartitionByRange("mix_block").sortWithinPartitions("mix_block", "mix_row").select(*docs.columns))
+def in_mixed_order(docs: DataFrame, place: str | None = None, block_rows: int = BLOCK_ROWS, **options) -> DataFrame:
+    """``docs`` in the order of the mix, so that files written from it hold the target weights.
+
+    Files are not read back in the order they were written in; a column named
+    ``place`` keeps it: numbers that are unique and rise, with gaps after short blocks.
+    """
+    mixed = mix_sources(docs, block_rows=block_rows, **options)
+    kept = [(F.col("mix_block") * block_rows + F.col("mix_row")).cast("long").alias(place)] if place else []
+    return (mixed.repartitionByRange("mix_block").sortWithinPartitions("mix_block", "mix_row")
+            .select(*[F.col(f"`{c}`") for c in docs.columns], *kept))
