@@ -4,7 +4,10 @@ Strong findings stand alone: assignments to names such as ``password``, access
 identifiers, and long runs of hexadecimal digits. An opaque token or a service
 address proves nothing by itself, so such weak candidates are reported only
 when their complementary parts occur within ``REACH`` characters: a token near
-an access identifier, an address near an identifier and a token or assignment.
+an identifier, an address near an identifier and a token or assignment. Besides
+access identifiers, weak ones count for this: temporary and other keys' ids, and
+values named as a key id, client id or account name. They are reported only near
+a token or assignment.
 
 Defined cases: a null text counts as empty and has no findings; matches of one
 kind never overlap, those of different kinds may; repeated rows are scanned alike.
@@ -28,7 +31,10 @@ MIN_ASSIGNED = 8
 _SIGN = "[A-Za-z0-9+/_=-]"
 TOKEN = (rf"(?<!{_SIGN})(?={_SIGN}{{0,200}}[0-9])(?={_SIGN}{{0,200}}[a-z])(?={_SIGN}{{0,200}}[A-Z]){_SIGN}{{20,}}")
 ADDRESS = r"""https?://[^\s"'<>]+|[a-z0-9.-]+\.amazonaws\.com"""
-KINDS = ("assign", "access", "hex", "token", "address")
+# Identifiers that are no secret by themselves.
+IDENTIFIER = (r"""(?i:(?:access_?key_?id|client_?id|account_?name)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@:/-]{3,})"""
+              r"|(?<![A-Za-z0-9])A(?:SIA|BIA|CCA|GPA|IDA|IPA|NPA|NVA|PKA|ROA|SCA)[A-Z0-9]{12,}")
+KINDS = ("assign", "access", "hex", "token", "address", "identifier")
 
 _SPANS = "array<struct<start:int,end:int,match:string>>"
 
@@ -65,23 +71,27 @@ def find_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
     none = F.array().cast(_SPANS)
     found = docs.withColumns({"_assign": _spans(t, ASSIGNMENT), "_access": _spans(t, ACCESS_ID), "_hex": _spans(t, HEX_RUN)})
     found = found.withColumn("_assign", F.filter("_assign", lambda x: F.length(F.regexp_extract(x["match"], ASSIGNMENT, 2)) >= MIN_ASSIGNED))
-    near_id = F.size("_access") > 0
-    found = found.withColumns({"_ids": _scopes(F.col("_access")),
-                               "_strong": F.concat("_assign", "_access", "_hex"),
+    found = found.withColumn("_strong", F.concat("_assign", "_access", "_hex"))
+    found = found.withColumn("_weak_ids", _spans(t, IDENTIFIER))
+    found = found.withColumn("_weak_ids", F.filter("_weak_ids", lambda x: ~_within(x, F.col("_strong"))))
+    near_id = F.size("_access") + F.size("_weak_ids") > 0
+    found = found.withColumns({"_ids": _scopes(F.array_sort(F.concat("_access", "_weak_ids"))),
+                               "_known": F.concat("_strong", "_weak_ids"),
                                "_tokens": F.when(near_id, _spans(t, TOKEN)).otherwise(none),
                                "_addresses": F.when(near_id, _spans(t, ADDRESS)).otherwise(none)})
     found = found.withColumn("_tokens", F.filter(
-        "_tokens", lambda x: _within(x, F.col("_ids")) & ~_within(x, F.col("_strong"))))
+        "_tokens", lambda x: _within(x, F.col("_ids")) & ~_within(x, F.col("_known"))))
     found = found.withColumn("_secrets", _scopes(F.array_sort(F.concat("_assign", "_tokens"))))
-    found = found.withColumn("_addresses", F.filter(
-        "_addresses", lambda x: _within(x, F.col("_ids")) & _within(x, F.col("_secrets"))))
+    found = found.withColumns({
+        "_addresses": F.filter("_addresses", lambda x: _within(x, F.col("_ids")) & _within(x, F.col("_secrets"))),
+        "_weak_ids": F.filter("_weak_ids", lambda x: _within(x, F.col("_secrets")))})
 
     def ranked(spans: str, rank: int) -> Column:
         return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end")))
 
     return found.withColumn("credentials", computed_once(F.sort_array(F.concat(
-        ranked("_assign", 0), ranked("_access", 1), ranked("_hex", 2), ranked("_tokens", 3), ranked("_addresses", 4))))).drop(
-        "_assign", "_access", "_hex", "_ids", "_strong", "_tokens", "_addresses", "_secrets")
+        ranked("_assign", 0), ranked("_access", 1), ranked("_hex", 2), ranked("_tokens", 3), ranked("_addresses", 4), ranked("_weak_ids", 5))))).drop(
+        "_assign", "_access", "_hex", "_weak_ids", "_ids", "_strong", "_known", "_tokens", "_addresses", "_secrets")
 
 
 def spans_text(credentials: Column) -> Column:

@@ -45,6 +45,17 @@ def test_weak_parts_need_their_complement(spark):
                      ["address", "assign", "access"], ["access", "access", "token"]]
 
 
+def test_weak_identifiers_link_their_secrets(spark):
+    key = "wJ4r" * 10
+    texts = [f"aws_access_key_id = ASIA{'C3' * 8}\naws_secret_access_key = {key}", f"ASIA{'C3' * 8} {key}",
+             f"AccountName=store1234567;AccountKey={key}{key}==;", f'"client_id": "app-12345678", "signing": "{key}"',
+             f"ASIA{'C3' * 8} alone", f"client_id=app-12345678{' word' * 200} {key}", f"aws_access_key_id=AKIA{'B2' * 8} {key}"]
+    kinds = [[C.KINDS[x[1]] for x in found] for found in scan(spark, texts)]
+    assert kinds == [["identifier", "token"]] * 4 + [[], [], ["access", "token"]]
+    left = C.redact_credentials(spark.createDataFrame([(x,) for x in texts[:4]], "text string")).collect()
+    assert not any(key in r.text for r in left)
+
+
 def test_redaction_and_text_form(spark):
     docs = spark.createDataFrame([("é password=abcdefgh1 end", 1), ("clean", 2), (None, 3), ("api_key=" + "ab" * 20, 4)], "text string, credentials int")
     left = C.redact_credentials(docs.withColumnRenamed("credentials", "doc_id")).orderBy("doc_id").collect()
