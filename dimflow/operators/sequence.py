@@ -26,20 +26,20 @@ from pyspark.sql import functions as F
 SEGMENT_ROWS = 1 << 20  # mean rows per segment
 
 
-def sequence_cuts(df: DataFrame, key: str, order: str) -> DataFrame:
+def sequence_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None = None) -> DataFrame:
     """Per key with cuts: ``key`` and ``_sq_cuts``, the sorted order values that end a segment.
 
-    One order value in ``SEGMENT_ROWS`` is a cut, so the table holds about 8 MB
+    One order value in ``segment_rows`` (default ``SEGMENT_ROWS``) is a cut, so by default the table holds about 8 MB
     for 10^12 rows, however they spread over keys. That makes it fit to broadcast.
     """
-    cut = F.pmod(F.xxhash64(F.col(order).cast("long")), F.lit(SEGMENT_ROWS)) == 0
+    cut = F.pmod(F.xxhash64(F.col(order).cast("long")), F.lit(segment_rows or SEGMENT_ROWS)) == 0
     return (df.where(F.col(key).isNotNull() & cut).groupBy(key)
             .agg(F.sort_array(F.collect_set(F.col(order).cast("long"))).alias("_sq_cuts")))
 
 
-def found_cuts(df: DataFrame, key: str, order: str) -> DataFrame | bool:
+def found_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None = None) -> DataFrame | bool:
     """The :func:`sequence_cuts` of ``df``, or False if no key has one (runs a job over two columns)."""
-    cuts = sequence_cuts(df, key, order)
+    cuts = sequence_cuts(df, key, order, segment_rows)
     return cuts if cuts.limit(1).count() else False
 
 
