@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import (byte_bpe, credential_scan, language_profiles, near_copies, quality_net, source_mix, text_rules,
-                         vector_links)
+from dimflow.llm import (byte_bpe, credential_scan, language_profiles, license_notices, near_copies, quality_net, source_mix,
+                         text_rules, vector_links)
 from dimflow.sources.tables import read_table
 
 
@@ -80,3 +80,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", number(0).alias("n_assign"), number(1).alias("n_access"), number(2).alias("n_hex"),
                         F.sha2(credential_scan.spans_text(strong), 256).alias("base_sha256"),
                         credential_scan.spans_text(F.col("credentials")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences of every document: words, places and labels of the main names, all labels, and a score."""
+    found = license_notices.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    main = F.filter("licenses", lambda x: x["main"])
+    starts = F.transform(main, lambda x: x["start"].cast("long"))
+    return found.select("doc_id", "n_words", F.size(main).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        license_notices.label_text(main).alias("base_labels"),
+                        license_notices.label_text(F.col("licenses")).alias("labels"),
+                        license_notices.license_score(F.col("licenses")).alias("score"))
