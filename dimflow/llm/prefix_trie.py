@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm.radix_tree import Node, first_difference, insert, nodes_towards
+from dimflow.llm.row_batches import arrow_schema, batches_of, rows_of
 from dimflow.plans.runtime import reliable_checkpoint
 
 WIDTH = 20  # bytes of a turn's id
 BLOCK_BYTES = 16 << 20  # ids and rows of conversations in one tree
-OUT_ROWS = 10_000
 
 NODE = ("conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
         "saved_tokens long, ends_sha256 string")
@@ -44,32 +44,10 @@ def turn_id(role: str, text: str) -> Column:
     return F.unhex(F.concat(F.md5(F.concat(F.length(r).cast("string"), F.lit(":"), r, t)), F.lpad(F.hex(F.octet_length(t)), 8, "0")))
 
 
-def _arrow_schema(ddl: str) -> pa.Schema:
-    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
-    return pa.schema([(n, types[t]) for n, t in (x.split() for x in ddl.split(", "))])
-
-
-def _batches(rows: Iterator[tuple], ddl: str) -> Iterator[pa.RecordBatch]:
-    schema, held, size = _arrow_schema(ddl), [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row[-1]) if isinstance(row[-1], (str, bytes)) else 0
-        if len(held) == OUT_ROWS or size > BLOCK_BYTES:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns))
-
-
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def run() -> Iterator[tuple]:
         conv, ids = None, []
-        for conv_id, turn in _rows(batches):
+        for conv_id, turn in rows_of(batches):
             if conv_id != conv:
                 if conv is not None:
                     yield conv, b"".join(ids)
@@ -78,14 +56,14 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.append(turn)
         if conv is not None:
             yield conv, b"".join(ids)
-    return _batches(run(), "conv_id long, path binary")
+    return batches_of(run(), arrow_schema("conv_id long, path binary"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[bytes, list[int]]]]]:
     """Blocks of a partition: their number, and each path with its conversations in ascending order."""
     held: list[tuple[bytes, list[int]]] = []
     size, number = 0, None
-    for part, path, conv_id in _rows(batches):
+    for part, path, conv_id in rows_of(batches):
         number = part << 32 if number is None else number
         if size > BLOCK_BYTES:
             yield number, held
@@ -100,14 +78,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple
 
 
 def _block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _batches(((number, held[0][0], held[-1][0]) for number, held in _blocks(batches)), "block long, first binary, last binary")
+    return batches_of(((number, held[0][0], held[-1][0]) for number, held in _blocks(batches)), arrow_schema("block long, first binary, last binary"))
 
 
 def _shared_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block, how many first turns its ends share with the blocks beside it; -1 without such a block."""
     def run() -> Iterator[tuple]:
         before = None
-        for block, first, last in _rows(batches):
+        for block, first, last in rows_of(batches):
             left = -1
             if before:
                 left = first_difference(before[1], first, 0, len(before[1])) // WIDTH
@@ -115,7 +93,7 @@ def _shared_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             before = block, last, left
         if before:
             yield before[0], before[2], -1
-    return _batches(run(), "block long, left long, right long")
+    return batches_of(run(), arrow_schema("block long, left long, right long"))
 
 
 def block_nodes(number: int, held: list[tuple[bytes, list[int]]], left: int, right: int) -> Iterator[tuple]:
@@ -204,7 +182,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def run() -> Iterator[tuple]:
         path: list[dict] = []
-        for conv, depth, _, n, kids, leaves, saved, _, block, ref, _, size, ends in _rows(batches):
+        for conv, depth, _, n, kids, leaves, saved, _, block, ref, _, size, ends in rows_of(batches):
             if ref % 2:  # a node that begins in this block
                 while len(path) > depth:
                     yield from close(path)
@@ -220,7 +198,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 node["ended"] = True
         while path:
             yield from close(path)
-    return _batches(run(), f"{NODE}, block long, ref long")
+    return batches_of(run(), arrow_schema(f"{NODE}, block long, ref long"))
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None, conv_id: str = "conv_id", turn: str = "turn",
@@ -249,7 +227,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     borders = {r.block: (r.left, r.right) for r in shared.collect()}  # three numbers per block
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((row for number, held in _blocks(batches) for row in block_nodes(number, held, *borders[number])), _PART)
+        return batches_of((row for number, held in _blocks(batches) for row in block_nodes(number, held, *borders[number])), arrow_schema(_PART))
 
     nodes = placed.mapInArrow(trees, _PART)
     names = [x.split()[0] for x in NODE.split(", ")]

@@ -34,17 +34,19 @@ from __future__ import annotations
 import hashlib
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.graph import grouped_batches
+from dimflow.llm.row_batches import arrow_schema, batches_of, rows_of
 from dimflow.operators.sequence import found_cuts, with_segments
 
 STRETCH = 64  # rows per run of the agenda
 SEGMENT_TURNS = 1 << 16  # mean rows per segment of a very long conversation
-OUT_ROWS = 1_000  # rows per batch handed back
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 2, 3, 2, 1
 
 # What came last: nothing, a system turn, a user turn, an assistant turn.
@@ -72,12 +74,13 @@ def fault_of(role: str, text: str, seen: set[bytes], seen_before: bool = False)
     return None if signs[-1] in ".!?" else "truncated"
 
 
-def lightest_edits(rows: list[tuple[str, str | None]], before: int, last: bool) -> dict[int, tuple[int, str]]:
+@lru_cache(maxsize=1 << 14)
+def lightest_edits(rows: tuple[tuple[str, str | None], ...], before: int, last: bool) -> dict[int, tuple[int, str]]:
     """Per role that may come last after ``rows`` its lightest ``(cost, audit)``, from the role ``before`` them.
 
     ``rows`` are initials of roles with their faults. Turns are inserted before
     rows, behind them only if ``last`` is set; then the search ends with the
-    first sound end.
+    first sound end. Short conversations are much alike, so results are kept.
     """
     agenda: list[tuple[int, str, int, int]] = [(0, "", 0, before)]
     final: dict[tuple[int, int], tuple[int, str]] = {}
@@ -136,7 +139,7 @@ def way_back(steps: list[dict[int, int]], end: int) -> list[tuple[int, int]]:
 
 def _stretches(rows: list[tuple[str, str | None]], last: bool) -> list[Ways]:
     cuts = range(0, max(len(rows), 1), STRETCH)
-    return [{role: lightest_edits(rows[i:i + STRETCH], role, last and i == cuts[-1]) for role in range(4)} for i in cuts]
+    return [{role: lightest_edits(tuple(rows[i:i + STRETCH]), role, last and i == cuts[-1]) for role in range(4)} for i in cuts]
 
 
 def sound_end(best: dict[int, tuple[int, int]]) -> int:
@@ -146,7 +149,7 @@ def sound_end(best: dict[int, tuple[int, int]]) -> int:
 def cheapest_audit(rows: list[tuple[str, str | None]], before: int = BEGIN, end: int | None = None) -> str:
     """Initials of the cheapest edits between two roles; without ``end``, to a sound end."""
     if end is None and len(rows) <= STRETCH:
-        return next(iter(lightest_edits(rows, before, True).values()))[1]
+        return next(iter(lightest_edits(tuple(rows), before, True).values()))[1]
     parts = _stretches(rows, end is None)
     best, steps = combine(parts, before)
     return "".join(ways[a][b][1] for ways, (a, b) in zip(parts, way_back(steps, sound_end(best) if end is None else end)))
@@ -154,87 +157,78 @@ def cheapest_audit(rows: list[tuple[str, str | None]], before: int = BEGIN, end:
 
 # ------------------------------------------------------------ over Spark
 
-def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
-    """One table per run of equal ``keys`` in batches sorted by ``part``, their hash, and then by them."""
-    for group in grouped_batches(batches, "part"):
-        if all(group[k][0] == group[k][-1] for k in keys):
-            yield group
-            continue
-        values = list(zip(*(group[k].to_pylist() for k in keys)))  # hashes that collide
-        cuts = [0, *(i for i in range(1, len(values)) if values[i] != values[i - 1]), len(values)]
-        yield from (group.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
-
-
-_EDIT = "seg int, place long, turn long, fault string, edit string, cost int, given_role string, role string, text string"
-
-
-def _judged(group: pa.Table) -> tuple[list[dict], list[str | None]]:
-    seen: set[bytes] = set()
-    rows = group.select(["turn", "role", "text", "seen_before"]).to_pylist()
-    return rows, [fault_of(r["role"] or "", r["text"] or "", seen, r["seen_before"]) for r in rows]
+_EDIT = ("seg int, place long, turn long, fault string, edit string, cost int, given_role string, role string, text string")
+_REPORT = ("gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string")
+_READ = ["conv_id", "seg", "before", "end", "seen_before", "turn", "role", "text"]
 
 
-def _initials(rows: list[dict], faults: list[str | None]) -> list[tuple[str, str | None]]:
-    return [((r["role"] or "")[:1], f) for r, f in zip(rows, faults)]
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[str | None], list[tuple[str, str | None]]]]:
+    """Rows of each segment in order, their faults, and initials with faults."""
+    for _, group in groupby(rows_of(batches), itemgetter(0, 1)):
+        rows, seen = list(group), set()
+        faults = [fault_of(r[6] or "", r[7] or "", seen, r[4]) for r in rows]
+        yield rows, faults, [((r[6] or "")[:1], f) for r, f in zip(rows, faults)]
 
 
 def _segment_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per segment: cost and rank of every way through it, 16 numbers of each."""
-    for group in _groups(batches, "conv_id", "seg"):
-        parts = _stretches(_initials(*_judged(group)), False)
-        costs, ranks = [None] * 16, [None] * 16
-        for role in range(4):
-            for end, (cost, rank) in combine(parts, role)[0].items():
-                costs[4 * role + end], ranks[4 * role + end] = cost, rank
-        yield pa.RecordBatch.from_arrays(
-            [group["conv_id"].combine_chunks()[:1], group["seg"].combine_chunks()[:1], pa.array([costs], pa.list_(pa.int64())),
-             pa.array([ranks], pa.list_(pa.int32()))], ["conv_id", "seg", "costs", "ranks"])
+    """Per segment: cost and rank of every way through it."""
+    batches, kind = _with_id_type(batches)
+    return batches_of(((rows[0][0], rows[0][1], role, end, cost, rank)
+                       for rows, _, initials in _segments(batches) for parts in [_stretches(initials, False)]
+                       for role in range(4) for end, (cost, rank) in combine(parts, role)[0].items()),
+                      arrow_schema("seg int, before int, end int, cost long, rank long", conv_id=kind))
 
 
 def _segment_borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The role before every segment and the one at its end; the last segment's end stays open."""
-    for group in _groups(batches, "conv_id"):
-        parts: list[Ways] = [{role: {end: (c[4 * role + end], r[4 * role + end]) for end in range(4) if c[4 * role + end] is not None}
-                              for role in range(4)} for c, r in zip(group["costs"].to_pylist(), group["ranks"].to_pylist())]
-        # What a sound end still lacks behind the last row is inserted there.
-        best, steps = combine(parts, BEGIN)
-        missing = {end: 0 if end in SOUND_ENDS else INSERT * (1 + (end == SYSTEM)) for end in best}
-        end = min(best, key=lambda e: (best[e][0] + missing[e], best[e][1]))
-        way = way_back(steps, end)
-        yield pa.RecordBatch.from_arrays(
-            [group["conv_id"].combine_chunks(), group["seg"].combine_chunks(), pa.array([a for a, _ in way], pa.int32()),
-             pa.array([b for _, b in way[:-1]] + [None], pa.int32())], ["conv_id", "seg", "before", "end"])
+    batches, kind = _with_id_type(batches)
+
+    def run() -> Iterator[tuple]:
+        for conv, group in groupby(rows_of(batches), itemgetter(0)):
+            segs: list[int] = []
+            parts: list[Ways] = []
+            for _, seg, before, end, cost, rank in group:
+                if not segs or segs[-1] != seg:
+                    segs.append(seg)
+                    parts.append({role: {} for role in range(4)})
+                parts[-1][before][end] = cost, rank
+            best, steps = combine(parts, BEGIN)
+            # What a sound end still lacks is inserted behind the last row.
+            lacks = {end: 0 if end in SOUND_ENDS else INSERT * (1 + (end == SYSTEM)) for end in best}
+            way = way_back(steps, min(best, key=lambda e: (best[e][0] + lacks[e], best[e][1])))
+            for i, (before, end) in enumerate(way):
+                yield conv, segs[i], before, end if i < len(way) - 1 else None
+    return batches_of(run(), arrow_schema("seg int, before int, end int", conv_id=kind))
 
 
 def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in _groups(batches, "conv_id", "seg"):
-        rows, faults = _judged(group)
-        before, end = group["before"][0].as_py(), group["end"][0].as_py()
-        last, i, out = before, 0, []
-        for edit in cheapest_audit(_initials(rows, faults), before, end):
-            if edit == "I":
-                last = MADE_AFTER[last]
-                out.append((None, None, edit, INSERT, None, ROLES[last], ""))
-                continue
-            row, fault = rows[i], faults[i]
-            role, extra, i = row["role"], TRUNCATED if fault == "truncated" else 0, i + 1
-            if edit == "K":
-                last = KEPT_AFTER[last, role[:1]]
-            elif edit == "R":
-                last = MADE_AFTER[last]
-                role = ROLES[last]
-            cost = DELETE if edit == "D" else extra + (REROLE if edit == "R" else KEEP)
-            out.append((row["turn"], fault, edit, cost, row["role"], role, row["text"]))
-        n, conv = len(out), group["conv_id"][0]
-        columns = list(zip(*out))
-        names = ["turn", "fault", "edit", "cost", "given_role", "role", "text"]
-        types = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
-        for at in range(0, n, OUT_ROWS):
-            size = min(OUT_ROWS, n - at)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([conv.as_py()] * size, conv.type), pa.array([group["seg"][0].as_py()] * size, pa.int32()),
-                 pa.array(range(at, at + size), pa.int64()), *[pa.array(c[at:at + size], t) for c, t in zip(columns, types)]],
-                ["conv_id", "seg", "place", *names])
+    batches, kind = _with_id_type(batches)
+
+    def run() -> Iterator[tuple]:
+        for rows, faults, initials in _segments(batches):
+            conv, seg, last, end = rows[0][:4]
+            i = 0
+            for place, edit in enumerate(cheapest_audit(initials, last, end)):
+                if edit == "I":
+                    last = MADE_AFTER[last]
+                    yield conv, seg, place, None, None, edit, INSERT, None, ROLES[last], ""
+                    continue
+                turn, given, text = rows[i][5:]
+                fault, role, i = faults[i], given, i + 1
+                cost = DELETE if edit == "D" else TRUNCATED if fault else 0
+                if edit == "K":
+                    last = KEPT_AFTER[last, role[:1]]
+                elif edit == "R":
+                    last = MADE_AFTER[last]
+                    role, cost = ROLES[last], cost + REROLE
+                yield conv, seg, place, turn, fault, edit, cost, given, role, text
+    return batches_of(run(), arrow_schema(_EDIT, conv_id=kind))
+
+
+def _with_id_type(batches: Iterator[pa.RecordBatch]) -> tuple[Iterator[pa.RecordBatch], pa.DataType]:
+    """The batches, and the type of their first column (null if there are none)."""
+    first = next(batches, None)
+    return (iter(()), pa.null()) if first is None else (chain([first], batches), first.schema.types[0])
 
 
 def repair_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -249,71 +243,55 @@ def repair_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     cuts = found_cuts(rows, "conv_id", "turn", SEGMENT_TURNS)
     if cuts is False:  # no conversation is long enough to be cut
         placed = rows.withColumns({"seg": F.lit(0), "seen_before": F.lit(False), "before": F.lit(BEGIN), "end": F.lit(None).cast("int")})
-    else:
-        same = F.md5(F.to_json(F.struct(F.coalesce("role", F.lit("")).alias("r"), F.coalesce("text", F.lit("")).alias("t"))))
-        placed = (with_segments(rows, "conv_id", "turn", cuts).withColumnRenamed("_sq_seg", "seg")
-                  .withColumns({"seg": F.coalesce("seg", F.lit(0)).cast("int"), "same": same}))
-        long = placed.join(F.broadcast(cuts.select("conv_id")), "conv_id", "left_semi")
-        firsts = (long.groupBy("conv_id", "same").agg(F.min("seg").alias("first"), F.max("seg").alias("most"))
-                  .where("first < most").drop("most"))
-        placed = (placed.join(firsts, ["conv_id", "same"], "left")
-                  .withColumn("seen_before", F.coalesce(F.col("first") < F.col("seg"), F.lit(False))).drop("first", "same"))
-        ways = _by_part(placed).mapInArrow(
-            _segment_ways, f"conv_id {kind}, seg int, costs array<long>, ranks array<int>")
-        long_ways = ways.join(F.broadcast(cuts.select("conv_id")), "conv_id", "left_semi").withColumn("part", F.xxhash64("conv_id"))
-        borders = (long_ways.repartition("part").sortWithinPartitions("part", "conv_id", "seg")
-                   .mapInArrow(_segment_borders, f"conv_id {kind}, seg int, before int, end int"))
-        placed = (placed.join(borders, ["conv_id", "seg"], "left")
-                  .withColumn("before", F.coalesce("before", F.lit(BEGIN))))
-    return _by_part(placed).mapInArrow(_edits, f"conv_id {kind}, {_EDIT}")
-
-
-def _by_part(rows: DataFrame) -> DataFrame:
-    """Rows grouped by conversation and segment (``part`` names the group) and ordered within."""
-    return (rows.withColumn("part", F.xxhash64("conv_id", F.col("conv_id").isNull(), "seg")).repartition("part")
-            .sortWithinPartitions("part", "conv_id", "seg", "turn", "role", "text"))
+        return _in_order(placed).mapInArrow(_edits, f"conv_id {kind}, {_EDIT}")
+    same = F.md5(F.to_json(F.struct(F.coalesce("role", F.lit("")).alias("r"), F.coalesce("text", F.lit("")).alias("t"))))
+    placed = (with_segments(rows, "conv_id", "turn", cuts).withColumnRenamed("_sq_seg", "seg")
+              .withColumns({"seg": F.coalesce("seg", F.lit(0)).cast("int"), "same": same}))
+    long = F.broadcast(cuts.select("conv_id"))
+    firsts = (placed.join(long, "conv_id", "left_semi").groupBy("conv_id", "same")
+              .agg(F.min("seg").alias("first"), F.max("seg").alias("most")).where("first < most").drop("most"))
+    placed = (placed.join(firsts, ["conv_id", "same"], "left")
+              .withColumn("seen_before", F.coalesce(F.col("first") < F.col("seg"), F.lit(False))))
+    ways = (_in_order(placed.join(long, "conv_id", "left_semi").withColumns({"before": F.lit(None), "end": F.lit(None)}))
+            .mapInArrow(_segment_ways, f"conv_id {kind}, seg int, before int, end int, cost long, rank long"))
+    borders = (ways.repartition("conv_id").sortWithinPartitions("conv_id", "seg")
+               .mapInArrow(_segment_borders, f"conv_id {kind}, seg int, before int, end int"))
+    placed = placed.join(borders, ["conv_id", "seg"], "left").withColumn("before", F.coalesce("before", F.lit(BEGIN)))
+    return _in_order(placed).mapInArrow(_edits, f"conv_id {kind}, {_EDIT}")
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The columns that segments are read with; each segment whole and in order."""
+    return (rows.repartition("conv_id", "seg").sortWithinPartitions("conv_id", "seg", "turn", "role", "text")
+            .select(*_READ))
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict | None = None
-
-    def done() -> pa.RecordBatch:
-        turns = held["turns"]
-        row = {"conv_id": held["conv_id"], "gaps": turns[1] - turns[0] + 1 - turns[2] if turns else 0,
-               **held["counts"], "audit": "".join(held["audit"]), "repaired_sha256": held["sha"].hexdigest()}
-        return pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
-
-    schema = None
-    for batch in batches:
-        if schema is None:
-            schema = pa.schema([("conv_id", batch.schema.field("conv_id").type), *[(n, pa.int64()) for n in (
-                "gaps", "blank", "duplicate", "truncated", "illegal", "cost")], ("audit", pa.string()), ("repaired_sha256", pa.string())])
-        for r in batch.to_pylist():
-            if held is None or r["conv_id"] != held["conv_id"]:
-                if held:
-                    yield done()
-                held = {"conv_id": r["conv_id"], "turns": None, "last": None, "audit": [], "sha": hashlib.sha256(), "any": False,
-                        "counts": dict.fromkeys(("blank", "duplicate", "truncated", "illegal", "cost"), 0)}
-            counts = held["counts"]
-            held["audit"].append(r["edit"])
-            counts["cost"] += r["cost"]
-            if r["edit"] != "D":
-                line = f"{r['role'] or ''}:{r['text'] or ''}".encode("utf-8", "surrogatepass")
-                held["sha"].update(b"\n" + line if held["any"] else line)
-                held["any"] = True
-            if r["edit"] == "I":
-                continue
-            if r["fault"]:
-                counts[r["fault"]] += 1
-            initial = (r["given_role"] or "")[:1]
-            if held["last"] is not None and held["last"] + initial not in ("su", "ua", "au"):
-                counts["illegal"] += 1
-            held["last"] = initial
-            if r["turn"] is not None:
-                low, high, n = held["turns"] or (r["turn"], r["turn"] - 1, 0)
-                held["turns"] = (low, r["turn"], n + (r["turn"] != high))
-    if held:
-        yield done()
+    batches, kind = _with_id_type(batches)
+
+    def run() -> Iterator[tuple]:
+        for conv, edits in groupby(rows_of(batches), itemgetter(0)):
+            counts = dict.fromkeys(("blank", "duplicate", "truncated", None), 0)
+            illegal = total = distinct = 0
+            low = high = last = None
+            audit, sha, between = [], hashlib.sha256(), b""
+            for _, _, _, turn, fault, edit, cost, given, role, text in edits:
+                audit.append(edit)
+                total += cost
+                if edit != "D":
+                    sha.update(between + f"{role or ''}:{text or ''}".encode("utf-8", "surrogatepass"))
+                    between = b"\n"
+                if edit == "I":
+                    continue
+                counts[fault] += 1
+                initial = (given or "")[:1]
+                illegal += last is not None and last + initial not in ("su", "ua", "au")
+                last = initial
+                if turn is not None and turn != high:
+                    low, high, distinct = turn if low is None else low, turn, distinct + 1
+            yield (conv, 0 if low is None else high - low + 1 - distinct, counts["blank"], counts["duplicate"], counts["truncated"],
+                   illegal, total, "".join(audit), sha.hexdigest())
+    return batches_of(run(), arrow_schema(_REPORT, conv_id=kind))
 
 
 def repair_report(edits: DataFrame) -> DataFrame:
@@ -325,5 +303,4 @@ def repair_report(edits: DataFrame) -> DataFrame:
     """
     kind = dict(edits.dtypes)["conv_id"]
     return (edits.repartition("conv_id").sortWithinPartitions("conv_id", "seg", "place")
-            .mapInArrow(_summaries, f"conv_id {kind}, gaps long, blank long, duplicate long, truncated long, illegal long, "
-                                    "cost long, audit string, repaired_sha256 string"))
+            .mapInArrow(_summaries, f"conv_id {kind}, {_REPORT}"))

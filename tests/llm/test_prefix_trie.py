@@ -66,11 +66,11 @@ def test_blocks_merge_into_one_trie():
                     held.append((p, [conv]))
             blocks.append(held)
             at += size
-        ends = T._batches(((n, b[0][0], b[-1][0]) for n, b in enumerate(blocks)), "block long, first binary, last binary")
-        borders = {n: (left, right) for n, left, right in T._rows(T._shared_turns(ends))}
+        ends = T.batches_of(((n, b[0][0], b[-1][0]) for n, b in enumerate(blocks)), T.arrow_schema("block long, first binary, last binary"))
+        borders = {n: (left, right) for n, left, right in T.rows_of(T._shared_turns(ends))}
         nodes = [r for n, b in enumerate(blocks) for r in T.block_nodes(n, b, *borders[n])]
         parts = sorted((r for r in nodes if r[9] is not None), key=lambda r: (r[8], r[9] % 2, r[1]))
-        merged = list(T._rows(T._merged(T._batches(iter(parts), T._PART))))
+        merged = list(T.rows_of(T._merged(T.batches_of(iter(parts), T.arrow_schema(T._PART)))))
         above = {r[8:]: r[0] for r in merged if r[8] is not None}
         whole = [r[:8] for r in merged if r[8] is None]
         whole += [(*r[:2], above[r[8], r[10]] if r[10] is not None else r[2], *r[3:8]) for r in nodes if r[9] is None]
