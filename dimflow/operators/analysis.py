@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import differs, lifetime_seconds, same_state, state_fingerprint, ts_literal
+from dimflow.operators.history import captures_of, conform
 from dimflow.operators.sequence import scan_key_sequence, sequence_cuts, with_segments
 from dimflow.spec import BRAND, DimensionSpec
 
@@ -217,3 +218,48 @@ def row_fingerprint(history: DataFrame, spec: DimensionSpec = BRAND) -> DataFram
     fields = [(c, types[c]) for c in [spec.natural_key, *spec.tracked]]
     return history.select(spec.version_id, spec.natural_key,
                           state_fingerprint(fields).alias("fingerprint"))
+
+
+def dimension_changes_between(history: DataFrame, t1: str, t2: str, spec: DimensionSpec = BRAND) -> DataFrame:
+    """Net changes from ``t1`` to ``t2``: one row per brand that was added, removed or changed.
+
+    One pass over the versions valid at either moment; of several valid at
+    one, that with the largest id counts. Attributes are those at ``t2``, of
+    removed brands those at ``t1``.
+    """
+    key, vid, start, end = spec.natural_key, spec.version_id, F.col(spec.valid_from), F.col(spec.valid_to)
+    compared = [spec.surrogate_key, *spec.tracked]
+    valid = [(start <= ts_literal(t)) & (end >= ts_literal(t)) for t in (t1, t2)]
+    version = F.struct(F.col(vid).alias("id"), F.struct(*compared).alias("state"))
+    both = (history.where(valid[0] | valid[1]).groupBy(key)
+            .agg(*[F.max_by(F.when(v, version), F.when(v, F.col(vid))).alias(name) for v, name in zip(valid, ("old", "new"))]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old.state").eqNullSafe(F.col("new.state")), "changed"))
+    shown = F.coalesce("new.state", "old.state")
+    return (both.withColumn("change", change).where("change is not null")
+            .select(key, "change", F.col("old.id").alias("old_hist_id"), F.col("new.id").alias("new_hist_id"),
+                    *[shown[c].alias(c) for c in compared]))
+
+
+def history_source_reconcile(raw: DataFrame, history: DataFrame, loaded: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
+    """Captures of ``loaded`` batches whose state the history does not hold.
+
+    A capture is compared with its brand's version of the largest id at or
+    below its own: ``no_version`` if there is none, ``differs`` if the states
+    are not equal. One skew-safe sweep over versions and captures finds it.
+    """
+    key, vid = spec.natural_key, spec.version_id
+    rows = conform(captures_of(raw, loaded, spec), spec)
+    state = F.struct(F.col(vid).alias("id"), *spec.tracked)
+    both = (history.select(key, vid, spec.batch, state.alias("_state"), F.lit(False).alias("_capture"))
+            .unionByName(rows.select(key, vid, spec.batch, state.alias("_state"), F.lit(True).alias("_capture"))))
+    both = both.withColumns({"_ord": F.col(vid) * 2 + F.col("_capture").cast("int"), "_held": F.when(~F.col("_capture"), F.col("_state"))})
+    seq = scan_key_sequence(both, key, "_ord", max_before=["_held"]).where("_capture")
+    held = F.col("max_before__held")
+    same = F.lit(True)
+    for c in spec.tracked:
+        same = same & held[c].eqNullSafe(F.col("_state")[c])
+    issue = F.when(held.isNull(), "no_version").when(~same, "differs")
+    return (seq.withColumn("issue", issue).where("issue is not null")
+            .select(F.col(vid).alias(spec.raw_version), F.col(key).alias(spec.raw_key), F.col(spec.batch).alias(spec.raw_batch),
+                    "issue", held["id"].alias(vid)))

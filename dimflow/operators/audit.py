@@ -18,8 +18,10 @@ RUN_KEY = ["transname", "id_batch", "startdate"]
 
 def run_rows(spark, runs: list[tuple[str, int, str]]) -> DataFrame:
     """A small ``runs`` frame from ``(job, batch, 'yyyy-MM-dd HH:mm:ss[.ffffff]')`` tuples."""
-    df = spark.createDataFrame(runs, "transname string, id_batch int, startdate string")
-    return df.withColumn("startdate", F.col("startdate").cast("timestamp_ntz"))
+    rows = [F.struct(F.lit(job).alias("transname"), F.lit(int(batch)).alias("id_batch"),
+                     F.lit(start).cast("timestamp_ntz").alias("startdate")) for job, batch, start in runs]
+    return spark.range(1).select(F.inline(F.array(*rows))) if rows else spark.createDataFrame(
+        [], "transname string, id_batch int, startdate timestamp_ntz")
 
 
 def audit_start(audit: DataFrame, runs: DataFrame) -> DataFrame:
@@ -67,6 +69,14 @@ def audit_stamp_end(audit: DataFrame, runs: DataFrame, at: Column | None = None)
     return out.select(*audit.columns)
 
 
+def mark_run(audit: DataFrame, run: tuple[str, int, str], status: str, values: dict[str, Column]) -> DataFrame:
+    """The log with ``values`` set on the rows of one ``(job, batch, start)`` that have the given status."""
+    job, batch, start = run
+    hit = ((F.col("transname") == job) & (F.col("id_batch") == batch) & (F.col("status") == status)
+           & (F.col("startdate") == F.lit(start).cast("timestamp_ntz")))
+    return update_where(audit, hit, values)
+
+
 def latest_run(audit: DataFrame, job: str, status: str) -> DataFrame:
     """The run of ``job`` whose row with ``status`` has the largest start time (0 or 1 row)."""
     return (audit.where((F.col("transname") == F.lit(job)) & (F.col("status") == F.lit(status)))

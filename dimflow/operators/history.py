@@ -169,9 +169,10 @@ def bad_change_rows(rows: DataFrame, history: DataFrame, spec: DimensionSpec = B
 
 def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
             spec: DimensionSpec, with_bad: bool = False,
-            judge: bool = True) -> DataFrame:
+            judge: bool = True, cuts: DataFrame | bool | None = None) -> DataFrame:
     """All open versions plus the kept captures, chained. Column ``_changed``
     marks the rows of brands with a real change; all others are as they were.
+    Column ``_old`` marks versions that the history held before.
 
     All three windows partition by the natural key, so they share one
     shuffle; the later windows only re-sort within partitions. If a brand is long
@@ -182,7 +183,7 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
     """
     key, vid, upd = spec.natural_key, spec.version_id, spec.updated
     rows = batch_rows(raw, batches, spec)
-    cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
+    cuts = found_cuts(rows, spec.raw_key, spec.raw_version) if cuts is None else cuts
     delivered, others = split_open_versions(history, rows.select(spec.raw_key), spec)
     j = _judged(delivered, rows, spec, cuts, judge)
     cand = j.where(F.col("_o") | (~F.col("_copy") & F.col("reason").isNull()
@@ -212,12 +213,12 @@ def rechain(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame
     }
     changed = F.col("max_all__new")
     out = seq2.select(*[(F.when(changed, cols[c]).otherwise(F.col(c)) if c in cols else F.col(c)).alias(c)
-                        for c in spec.history_columns], changed.alias("_changed"))
-    out = out.unionByName(others.withColumn("_changed", F.lit(False)))
+                        for c in spec.history_columns], changed.alias("_changed"), F.col("_o").alias("_old"))
+    out = out.unionByName(others.withColumns({"_changed": F.lit(False), "_old": F.lit(True)}))
     if not with_bad:
         return out
     bad = (j.where(~F.col("_copy") & F.col("reason").isNotNull())
-           .select(*spec.history_columns, F.lit(False).alias("_changed"), "reason"))
+           .select(*spec.history_columns, F.lit(False).alias("_changed"), F.lit(False).alias("_old"), "reason"))
     return out.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
@@ -257,9 +258,9 @@ def _batch_ids(batches) -> list[int] | None:
 
 
 def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSpec = BRAND,
-                  with_bad: bool = False, checkpoint=None) -> DataFrame:
+                  with_bad: bool = False, checkpoint=None, marks: bool = False) -> DataFrame:
     """Open versions plus the versions a load of ``batches`` writes (history
-    columns, plus ``reason`` with ``with_bad``), equal to applying the batches
+    columns, plus ``reason`` with ``with_bad`` and the marks of :func:`rechain` with ``marks``), equal to applying the batches
     one at a time with bad rows judged once over all of them.
 
     Brands whose captures arrive in version-id order (all, in well-formed
@@ -267,7 +268,7 @@ def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSp
     loaded batch by batch, reading only their own open versions and rows.
     """
     ids = _batch_ids(batches)
-    cols = list(spec.history_columns) + (["reason"] if with_bad else [])
+    cols = list(spec.history_columns) + (["reason"] if with_bad else []) + (["_changed", "_old"] if marks else [])
     if ids is None or len(ids) <= 1:
         return rechain(history, raw, ids, spec, with_bad).select(*cols)
     rows = batch_rows(raw, ids, spec)
@@ -296,14 +297,31 @@ def rechain_exact(history: DataFrame, raw: DataFrame, batches, spec: DimensionSp
     out = state
     for part in parts:
         out = out.unionByName(part)
+    # All versions of these few brands count as changed.
+    out = out.withColumns({"_changed": F.lit(True), "_old": F.lit(True)})
     if with_bad:
         out = out.withColumn("reason", F.lit(None).cast("string"))
         bad_rows = conform(batch_rows(raw_irr, ids, spec).dropDuplicates([v]), spec).join(
-            bad.select(F.col(v).alias(spec.version_id), "reason"), spec.version_id)
+            bad.select(F.col(v).alias(spec.version_id), "reason"), spec.version_id).withColumns(
+            {"_changed": F.lit(False), "_old": F.lit(False)})
         out = out.unionByName(bad_rows.select(*cols))
     return regular.unionByName(out.select(*cols))
 
 
+def load_rows(history: DataFrame, raw: DataFrame, batches: list[int], spec: DimensionSpec = BRAND,
+              judge: bool = True, cuts: DataFrame | bool | None = None) -> DataFrame:
+    """What a load of ``batches`` has to store: new and re-chained versions of changed brands, and bad captures.
+
+    ``_old`` marks versions that replace one of the history; bad captures have a
+    ``reason``. ``judge`` and ``cuts`` are for single batches, as in :func:`rechain`.
+    """
+    if len(batches) == 1:
+        rows = rechain(history, raw, batches, spec, with_bad=True, judge=judge, cuts=cuts)
+    else:
+        rows = rechain_exact(history, raw, batches, spec, with_bad=True, marks=True)
+    return rows.where(F.col("_changed") | F.col("reason").isNotNull()).drop("_changed")
+
+
 def scd2_load(history: DataFrame, raw: DataFrame, batches: "list[int] | DataFrame | None",
               spec: DimensionSpec = BRAND) -> DataFrame:
     """The whole history after loading ``batches``, equal to loading them one

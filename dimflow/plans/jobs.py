@@ -13,14 +13,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow.functions.columns import ts_literal
 from dimflow.operators import audit as A
 from dimflow.operators import batches as B
 from dimflow.operators import current as C
 from dimflow.operators import history as H
+from dimflow.operators import rework as R
+from dimflow.operators.sequence import found_cuts
+from dimflow.operators.tables import delete_matching
+from dimflow.plans.runtime import stored
 from dimflow.plans.warehouse import Warehouse
 from dimflow.sources import change_files as CF
+from dimflow.sources.tables import HISTORY_SCHEMA
+from dimflow.spec import BRAND, DimensionSpec
 
 
 def _now() -> str:
@@ -63,11 +70,7 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
     wh.commit_audit(A.audit_start(audit, runs))
     _step(stop_after, "start")
 
-    history, raw = wh.history(), wh.raw()
-    # One pass writes the open set, the newly closed versions and the
-    # quarantined captures with their reason.
-    wh.write_history_run(H.rechain_exact(history, raw, pending, spec, with_bad=True),
-                         max(pending), start)
+    wh.write_history_run(H.load_rows(wh.history(), wh.raw(), pending, spec), max(pending), start)
     _step(stop_after, "write")
 
     wh.commit_audit(A.audit_complete(wh.audit(), runs))
@@ -76,6 +79,109 @@ def run_history_job(wh: Warehouse, start: str | None = None, end: str | None = N
     return wh.history()
 
 
+def run_history_by_batch(wh: Warehouse, start: str | None = None, end: str | None = None, stop_after: tuple[str, int] | None = None,
+                         judge_together: bool = False) -> DataFrame:
+    """Load the pending batches one by one, each with a commit of its own; returns the history after them.
+
+    A batch's versions become visible with its ``end`` mark, so a rerun after a
+    stop repeats one batch at most. Bad captures are judged per batch, against
+    the history that the batch before left; with ``judge_together`` over all
+    batches that are pending when the run begins. ``stop_after`` names a step and a batch.
+
+    The open versions of all delivered brands are read from the history once;
+    every batch meets these and what the run itself has stored so far.
+    """
+    spec = wh.spec
+    _stamp_left_open(wh, spec.history_job, end or _now())
+    pending = [r[0] for r in B.pending_batches(wh.audit(), spec.extract_job, spec.history_job).collect()]
+    if not pending:
+        return wh.history()
+    raw = wh.raw()
+    rows = H.batch_rows(raw, pending, spec)
+    cuts = found_cuts(rows, spec.raw_key, spec.raw_version)
+    opens = stored(H.split_open_versions(wh.history(), rows.select(spec.raw_key), spec)[0], "open-versions")
+    bad = stored(H.bad_change_rows(rows, opens, spec), "bad-captures") if judge_together else None
+    stored_runs: list[str] = []
+    finished = None
+    for batch in pending:
+        def step(name: str) -> None:
+            _step(None if stop_after is None or stop_after[1] != batch else stop_after[0], name)
+
+        now = start or _now()
+        run = (spec.history_job, batch, now)
+        log = wh.audit() if finished is None else A.mark_run(wh.audit(), finished, "end", {"enddate": ts_literal(end or now)})
+        wh.commit_audit(A.audit_start(log, A.run_rows(wh.spark, [run])))
+        step("start")
+        before, feed = wh.with_runs(opens, stored_runs), raw.where(F.col(spec.raw_batch) == batch)
+        if bad is None:
+            changes = H.load_rows(before, feed, [batch], spec, cuts=cuts)
+        else:
+            found = bad.where(F.col(spec.raw_batch) == batch).select(spec.raw_version, "reason")
+            changes = H.load_rows(before, feed.join(found, spec.raw_version, "left_anti").select(*spec.raw_columns), [batch], spec, False, cuts)
+            aside = H.conform(H.captures_of(feed, None, spec), spec).join(
+                found.withColumnRenamed(spec.raw_version, spec.version_id), spec.version_id)
+            changes = changes.unionByName(aside.withColumn("_old", F.lit(False)))
+        stored_runs.append(wh.write_history_run(changes, batch, now))
+        step("write")
+        wh.commit_audit(A.mark_run(wh.audit(), run, "start", {"status": F.lit("end"), "errors": F.lit(0).cast("long")}))
+        step("complete")
+        finished = run
+    wh.commit_audit(A.mark_run(wh.audit(), finished, "end", {"enddate": ts_literal(end or _now())}))
+    return wh.history()
+
+
+def run_late_backfill(wh: Warehouse, start: str | None = None, end: str | None = None, stop_after: str | None = None) -> DataFrame:
+    """Load the batches that finished too late for the incremental load; returns the history after it.
+
+    Their captures take their places in the middle of the chains. The current
+    table is refreshed for brands whose open version changes; both tables
+    become visible with one commit. Afterwards the batches count as loaded, so a
+    rerun changes nothing.
+    """
+    spec = wh.spec
+    for job in (spec.history_job, spec.current_job):
+        _stamp_left_open(wh, job, end or _now())
+    late = [r[0] for r in B.late_finished_batches(wh.audit(), spec.extract_job, spec.history_job).select("dw_batch_id").collect()]
+    before = wh.history()
+    if not late:
+        return before
+    start = start or _now()
+    runs = [(spec.history_job, b, start) for b in late]
+    wh.commit_audit(A.audit_start(wh.audit(), A.run_rows(wh.spark, runs)))
+    _step(stop_after, "start")
+    captures = stored(R.late_captures(before, wh.raw(), late, spec), "late-captures")
+    written = wh.run_rows([wh.write_history_run(R.backfill_rows(before, captures, spec), max(late), start)])
+    _step(stop_after, "write")
+    opened = written.where(F.col("kind").isin("new", "replaced") & spec.is_open())
+    known = H.open_versions(before, spec).join(opened.select(spec.version_id), spec.version_id, "left_semi")
+    opened = opened.join(known.select(spec.version_id), spec.version_id, "left_anti")
+    if not opened.isEmpty():
+        own = (spec.current_job, max(late), start)
+        runs.append(own)
+        wh.commit_audit(A.audit_start(wh.audit(), A.run_rows(wh.spark, [own])))
+        wh.write_current_run(C.scd1_refresh(wh.current(), opened, B.NO_BATCH - 1, spec), max(late), start)
+        _step(stop_after, "current")
+    done = A.run_rows(wh.spark, runs)
+    wh.commit_audit(A.audit_complete(wh.audit(), done))
+    _step(stop_after, "complete")
+    wh.commit_audit(A.audit_stamp_end(wh.audit(), done, ts_literal(end or _now())))
+    return wh.history()
+
+
+def repair_history(legacy: DataFrame, target: str, spec: DimensionSpec = BRAND) -> DataFrame:
+    """Chain a damaged history anew and write it, the current table it gives and its bad rows below ``target``.
+
+    ``target`` is a new folder; returns the repaired history.
+    """
+    rows = R.rechained_history(legacy, spec).withColumn("kind", F.when(F.col("reason").isNull(), "history").otherwise("bad"))
+    rows.write.partitionBy("kind").parquet(f"{target}/versions")
+    schema = T.StructType([*HISTORY_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in ("reason", "kind"))])
+    written = legacy.sparkSession.read.schema(schema).parquet(f"{target}/versions")
+    history = written.where("kind = 'history'").select(*spec.history_columns)
+    C.current_rebuild(history, spec).write.parquet(f"{target}/current")
+    return history
+
+
 def run_current_job(wh: Warehouse, start: str | None = None, end: str | None = None,
                     stop_after: str | None = None) -> DataFrame:
     """Refresh the current table for the window (own watermark, history's);
@@ -123,6 +229,58 @@ def run_legacy_staging(wh: Warehouse, table_name: str = "brand_current",
     return wh.spark.table(table_name)
 
 
+def ingest_delivery(wh: Warehouse, lines: DataFrame, start: str | None = None, end: str | None = None,
+                    stop_after: str | None = None) -> None:
+    """Take delivered change files into the raw feed and log the extract of their batches as finished.
+
+    Only captures whose version id the feed lacks are added; of different ones
+    with one id, that on the first line of the first file. Bad lines go to the
+    quarantine. Nothing is added twice after a stop or when files come again.
+    """
+    spec = wh.spec
+    _stamp_left_open(wh, spec.extract_job, end or _now())
+    parsed = CF.parse_change_lines(lines)
+    _quarantine_lines(wh, parsed)
+    good = parsed.where("_good")
+    delivered = {r[0] for r in good.select(spec.raw_batch).distinct().collect()}
+    finished = {r[0] for r in B.finished_runs(wh.audit(), spec.extract_job).select("id_batch").distinct().collect()}
+    start = start or _now()
+    runs = A.run_rows(wh.spark, [(spec.extract_job, b, start) for b in sorted(delivered - finished)])
+    if delivered - finished:
+        wh.commit_audit(A.audit_start(wh.audit(), runs))
+    _step(stop_after, "extract start")
+    first = F.min_by(F.struct(*spec.raw_columns), F.struct("file_path", "line_no"))
+    captures = stored(good.groupBy(F.col(spec.raw_version).alias("_id")).agg(first.alias("row")).select("row.*"), "delivered")
+    known = wh.raw().select(spec.raw_version).join(captures.select(spec.raw_version), spec.raw_version, "left_semi")
+    new = stored(delete_matching(captures, known, [spec.raw_version]).select(*spec.raw_columns), "new-captures")
+    if not new.isEmpty():
+        wh.append_raw(new)
+    _step(stop_after, "extract write")
+    if delivered - finished:
+        wh.commit_audit(A.audit_complete(wh.audit(), runs))
+        _step(stop_after, "extract complete")
+        wh.commit_audit(A.audit_stamp_end(wh.audit(), runs, ts_literal(end or _now())))
+
+
+def run_nightly(wh: Warehouse, lines: DataFrame, start: str | None = None, end: str | None = None,
+                stop_after: str | None = None) -> DataFrame:
+    """The whole nightly run: delivered files into the raw feed, then history and current table; returns the latter.
+
+    Every part takes up what an earlier run left unfinished, so after a stop the run is simply repeated.
+    """
+    ingest_delivery(wh, lines, start, end, stop_after)
+    return run_dimension_load(wh, start, end, stop_after)
+
+
+def _quarantine_lines(wh: Warehouse, parsed: DataFrame) -> None:
+    """Add bad lines that the quarantine lacks."""
+    bad = CF.bad_lines(parsed).dropDuplicates(["file_path", "line_no"])
+    known = wh.quarantine("change_files")
+    if known is not None:
+        bad = bad.join(known.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+    wh.append_quarantine("change_files", bad.select("file_path", "line_no", "line"))
+
+
 def ingest_change_lines(wh: Warehouse, lines: DataFrame) -> None:
     """Validate delivered lines; append new good rows to the raw feed
     (partitioned by batch) and new bad lines to the quarantine.
@@ -141,8 +299,4 @@ def ingest_change_lines(wh: Warehouse, lines: DataFrame) -> None:
                      "left_anti")
                .drop("_row"))
         wh.append_raw(new)
-    bad = CF.bad_lines(parsed).dropDuplicates(["file_path", "line_no"])
-    known = wh.quarantine("change_files")
-    if known is not None:
-        bad = bad.join(known.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
-    wh.append_quarantine("change_files", bad.select("file_path", "line_no", "line"))
+    _quarantine_lines(wh, parsed)

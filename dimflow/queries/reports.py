@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimflow.operators import analysis as AN
 from dimflow.operators import current as C
 from dimflow.operators import raw as R
+from dimflow.operators.batches import finished_runs
+from dimflow.sources.change_files import bad_lines, parse_change_lines
 from dimflow.sources.tables import read_table
+from dimflow.spec import HISTORY_JOB
 
 
 def _hist(spark, tables_dir) -> DataFrame:
@@ -138,3 +142,20 @@ def current_history_reconcile(spark, tables_dir) -> DataFrame:
     """Where the current table and the open versions disagree."""
     return C.current_history_reconcile(read_table(spark, tables_dir, "brand_current"),
                                        _hist(spark, tables_dir))
+
+
+def dimension_changes_between(spark, tables_dir, t1: str = "2024-05-01 00:00:00", t2: str = "2024-05-15 00:00:00") -> DataFrame:
+    """Brands added, removed or changed between two moments, to bring a copy up to date."""
+    return AN.dimension_changes_between(_hist(spark, tables_dir), t1, t2)
+
+
+def history_source_reconcile(spark, tables_dir) -> DataFrame:
+    """Captures of loaded batches whose state the history lost or distorted."""
+    loaded = finished_runs(read_table(spark, tables_dir, "audit_log"), HISTORY_JOB).select(F.col("id_batch").alias("dw_batch_id"))
+    return AN.history_source_reconcile(_raw(spark, tables_dir), _hist(spark, tables_dir), loaded)
+
+
+def change_file_ingest_quarantine(spark, tables_dir) -> DataFrame:
+    """Lines of delivered change files that the ingest rejects, for correction at the source."""
+    lines = parse_change_lines(read_table(spark, tables_dir, "change_files"))
+    return bad_lines(lines).dropDuplicates(["file_path", "line_no"])

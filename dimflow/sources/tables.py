@@ -77,6 +77,7 @@ CHANGE_FILES_SCHEMA = T.StructType([
 SCHEMAS = {
     "brand_changes": RAW_SCHEMA,
     "brand_history": HISTORY_SCHEMA,
+    "legacy_history": HISTORY_SCHEMA,
     "brand_current": CURRENT_SCHEMA,
     "audit_log": AUDIT_SCHEMA,
     "change_files": CHANGE_FILES_SCHEMA,

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("brand_changes", "brand_history", "brand_current", "audit_log", "change_files")
+TABLES = ("brand_changes", "brand_history", "brand_current", "audit_log", "change_files", "legacy_history")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -103,7 +103,7 @@ def test_history_of_many_runs_has_a_short_plan(spark, sf0001):
     opens = before.where(wh.spec.is_open())
     for batch in range(90_001, 90_007):  # each run closes one version, made up for the test
         closed = opens.limit(1).withColumns({"brand_hist_id": F.lit(-batch).cast("long"), "to_time": F.col("from_time")})
-        wh.write_history_run(opens.unionByName(closed), batch, start)
+        wh.write_history_run(closed.withColumns({"_old": F.lit(False), "reason": F.lit(None)}), batch, start)
         runs = audit.run_rows(spark, [(wh.spec.history_job, batch, start)])
         wh.commit_audit(audit.audit_complete(audit.audit_start(wh.audit(), runs), runs))
     after = wh.history()
