@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.plans.runtime import reliable_checkpoint
+from dimflow.plans.runtime import stored, stored_and_counted
 
 
 def splittable_key(key: Column | str) -> Column:
@@ -26,41 +26,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; the component is its smallest node.
 
     Randomised contraction: each round, every node moves to the neighbour (or
-    itself) that comes first in a fresh random order, which removes a constant
-    share of the nodes whatever the graph's shape. Hubs are aggregated before
-    the shuffle and joined so that hot partitions can be split. Loops and
-    repeated edges are allowed.
+    itself) that comes first in a fresh random order, which removes a constant share of the nodes whatever the graph's shape. Hubs are
+    aggregated before the shuffle and joined so that hot partitions can be
+    split. Loops and repeated edges are allowed. A round writes two tables, and
+    the writing jobs count the rows, so few jobs run.
     """
-    all_edges = reliable_checkpoint(edges.select("src", "dst"))
+    all_edges = stored(edges.select("src", "dst").distinct(), "edges")
     rounds: list[DataFrame] = []
-    current = all_edges.where("src <> dst").distinct()
-    while True:
-        order = F.lit(0) if not rounds else F.xxhash64("n", F.lit(len(rounds)))
-        near = current.select("src", F.col("dst").alias("n")).union(current.select(F.col("dst").alias("src"), F.col("src").alias("n")))
-        near = near.select("src", F.struct(order.alias("o"), F.col("n")).alias("c"))
-        own = F.struct((F.lit(0) if not rounds else F.xxhash64("src", F.lit(len(rounds)))).alias("o"), F.col("src").alias("n"))
-        moves = reliable_checkpoint(near.groupBy("src").agg(F.min("c").alias("c"))
-                                    .select("src", F.least("c", own)["n"].alias("to")))
-        if moves.isEmpty():
+    current, left = all_edges.where("src <> dst"), 1
+    while left:
+        def order(node: str) -> Column:
+            return F.xxhash64(node, F.lit(len(rounds))) if rounds else F.lit(0)
+
+        ends = F.explode(F.array(F.struct(F.col("src"), F.col("dst").alias("n")), F.struct(F.col("dst").alias("src"), F.col("src").alias("n"))))
+        near = current.select(ends.alias("e")).select("e.src", F.struct(order("e.n").alias("o"), F.col("e.n").alias("n")).alias("c"))
+        own = F.struct(order("src").alias("o"), F.col("src").alias("n"))
+        moves, moved = stored_and_counted(near.groupBy("src").agg(F.min("c").alias("c")).select("src", F.least("c", own)["n"].alias("to")), "moves")
+        if not moved:
             break
         rounds.append(moves)
         a = moves.select(F.col("src"), F.col("to").alias("a"))
         b = moves.select(F.col("src").alias("dst"), F.col("to").alias("b"))
-        current = reliable_checkpoint(current.join(a, "src").join(b, "dst").where("a <> b")
-                                      .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
-        if current.isEmpty():
-            break
-    nodes = all_edges.select(F.col("src").alias("node")).union(all_edges.select("dst")).distinct()
+        current, left = stored_and_counted(
+            current.join(a, "src").join(b, "dst").where("a <> b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "edges")
+    nodes = all_edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     root = nodes.select("node", F.col("node").alias("at"))
     for moves in rounds:
         root = (root.join(moves.withColumnRenamed("src", "at"), "at", "left")
                 .select("node", F.coalesce("to", "at").alias("at")))
     if len(rounds) <= 1:  # the first round moves every node to its smallest neighbour
         return root.select("node", F.col("at").alias("component"))
-    root = reliable_checkpoint(root)
+    root = stored(root, "roots")
+    name = F.hex("at") if dict(root.dtypes)["at"] == "binary" else F.col("at")
     least = root.groupBy("at").agg(F.min("node").alias("component"))
-    return (root.withColumn("k", splittable_key(F.hex("at") if dict(root.dtypes)["at"] == "binary" else F.col("at")))
-            .join(least.select(splittable_key(F.hex("at") if dict(root.dtypes)["at"] == "binary" else F.col("at")).alias("k"), "component"), "k")
+    return (root.withColumn("k", splittable_key(name))
+            .join(least.select(splittable_key(name).alias("k"), "component"), "k")
             .select("node", "component"))
 
 

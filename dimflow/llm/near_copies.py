@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm.graph import connected_components, grouped_batches, splittable_key, spread_over_tiles, union_pairs
 from dimflow.llm.texts import WORDS, mix, shingle_hashes, text_slices, token_hashes
-from dimflow.plans.runtime import reliable_checkpoint
+from dimflow.plans.runtime import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -165,14 +165,14 @@ def text_identity(text: str = "text"):
 def near_copy_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(text_id, class_text)`` for every text that has a near copy among different texts."""
     texts = docs.select(text_identity(text).alias("text_id"), F.col(text).alias("text"))
-    bands = reliable_checkpoint(
-        texts.mapInArrow(_band_batches, "text_id string, bands array<bigint>").dropDuplicates(["text_id"]))
+    bands = stored(
+        texts.mapInArrow(_band_batches, "text_id string, bands array<bigint>").dropDuplicates(["text_id"]), "bands")
     members = bands.select(F.explode("bands").alias("band"), "text_id")
     shared = (members.groupBy("band").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select(splittable_key("band").alias("k"), "first"))
     candidates = (members.withColumn("k", splittable_key("band")).join(shared, "k")
                   .where("text_id <> first").select(F.col("text_id").alias("src"), F.col("first").alias("dst")).distinct())
-    clusters = reliable_checkpoint(connected_components(candidates))
+    clusters = stored(connected_components(candidates), "clusters")
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     clusters = (clusters.withColumn("k", splittable_key("component"))
                 .join(sizes.select(splittable_key("component").alias("k"), "size"), "k")
@@ -192,8 +192,7 @@ def _classed_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     linked = near_copy_texts(docs, text)
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_identity(text).alias("text_id"),
                        (~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).alias("wordless"))
-    return reliable_checkpoint(rows.join(linked, "text_id", "left")
-                               .withColumn("class_text", F.coalesce("class_text", "text_id")))
+    return stored(rows.join(linked, "text_id", "left").withColumn("class_text", F.coalesce("class_text", "text_id")), "classes")
 
 
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
