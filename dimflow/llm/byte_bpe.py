@@ -35,6 +35,7 @@ CHUNK = 1 << 16  # characters per chunk
 OVERLAP = 1 << 10  # characters that a chunk shares with the next one
 
 _PRE_TOKEN = regex.compile(PATTERN)
+_LONG_RUN = regex.compile(r"\p{White_Space}{4096,}+")
 _SAFE_END = regex.compile(r"[\p{L}\p{N}](?=[ \n])")
 
 
@@ -65,9 +66,30 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def _parts(text: str) -> Iterator[tuple[bool, str]]:
+    """A text cut at very long runs of white space, and whether a part is a single pre-token.
+
+    The library's split pattern goes back over such a run and gives up at
+    about a million signs. A run of white space is one pre-token, but for its last
+    sign if something follows: that goes with what follows.
+    """
+    begin = 0
+    for run in _LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield False, text[begin:run.start()]
+        yield True, text[run.start():end]
+        begin = end
+    yield False, text[begin:]
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    pieces = [np.asarray(encoding.encode_to_numpy(p, disallowed_special=()), np.uint32) for p in stitched_pieces(text)]
-    return pieces[0] if len(pieces) == 1 else np.concatenate(pieces)
+    ids = []
+    for single, part in _parts(text):
+        if single:
+            ids.append(np.asarray(encoding._encode_single_piece(part), np.uint32))
+        else:
+            ids += [np.asarray(encoding.encode_to_numpy(p, disallowed_special=()), np.uint32) for p in stitched_pieces(part)]
+    return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
 
 def read_ranks(folder: str | None = None) -> bytes:

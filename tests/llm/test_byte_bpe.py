@@ -35,3 +35,14 @@ def test_frame_round_trip(spark):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == encoding.encode_ordinary(text or "")
         assert bytes(row.decoded) == (text or "").encode()
     assert B.encode_texts(docs.limit(0), B.read_ranks()).columns == ["doc_id", "lang", "token_ids"]
+
+
+def test_very_long_runs_of_white_space_and_letters():
+    encoding = B._encoding(B.read_ranks())
+    for text in ("a" + " " * 5_000 + "b", "\n" * 5_000 + "x", " \n" * 3_000 + " word", " " * 9_000 + "\n", "a" + "\t" * 4_100 + "\x1c" * 5_000 + "b", " " * 4_096):
+        assert B.encode(encoding, text).tolist() == encoding.encode_ordinary(text)  # short enough for the library
+    for sign in " \na":
+        text = "x." + sign * 2_000_000 + ".x"
+        ids = B.encode(encoding, text).tolist()
+        assert encoding.decode_bytes(ids) == text.encode()
+        assert ids[:2] == encoding.encode_ordinary("x.")[:2]
