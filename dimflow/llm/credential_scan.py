@@ -29,7 +29,7 @@ HEX_RUN = r"[0-9a-f]{32,}"
 MIN_ASSIGNED = 8
 # Weak kinds: a token with upper case, lower case and digits; an address of a service.
 _SIGN = "[A-Za-z0-9+/_=-]"
-TOKEN = (rf"(?<!{_SIGN})(?={_SIGN}{{0,200}}[0-9])(?={_SIGN}{{0,200}}[a-z])(?={_SIGN}{{0,200}}[A-Z]){_SIGN}{{20,}}")
+TOKEN = (rf"(?<!{_SIGN})(?={_SIGN}*?[0-9])(?={_SIGN}*?[a-z])(?={_SIGN}*?[A-Z]){_SIGN}{{20,}}")
 ADDRESS = r"""https?://[^\s"'<>]+|[a-z0-9.-]+\.amazonaws\.com"""
 # Identifiers that are no secret by themselves.
 IDENTIFIER = (r"""(?i:(?:access_?key_?id|client_?id|account_?name)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@:/-]{3,})"""
