@@ -8,7 +8,9 @@ next. So after any number of blocks every source is less than one block away
 from its target. When a source runs out, the others share its places in
 proportion, and every row appears exactly once.
 
-Shares are whole numbers, so the schedule repeats every ``total`` blocks, and
+Shares are whole numbers; those made from sizes are rounded, by an eighth for the smallest source
+and far less for large ones, unless thousands of sources would make a round too long.
+So the schedule repeats every ``total`` blocks, and
 only the few different rounds (a source running out begins a new one) need
 scheduling; all blocks take their places from these by arithmetic.
 
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 64
 SLICE_ROWS = 2_000  # rows ordered together; keeps a large source spread over tasks
 BROADCAST_SOURCES = 2_000  # per-source plans are broadcast up to so many sources
-ROUND_BLOCKS = 100  # about so many blocks per round when shares come from sizes
+# Blocks per round when shares come from sizes: enough for the smallest source to have a few, within these bounds.
+SMALLEST_SHARE = 4
+ROUND_BLOCKS = (100, 4_000)
 
 
 def source_key(source: str) -> Column:
@@ -34,8 +38,10 @@ def source_key(source: str) -> Column:
 def tempered_shares(docs: DataFrame, source: str = "source", power: float = 0.7) -> DataFrame:
     """``(source_key, share)``: targets that favour small sources, sizes raised to ``power``."""
     sizes = docs.groupBy(source_key(source).alias("source_key")).agg(F.count(F.lit(1)).alias("n"))
-    total = sizes.agg(F.sum(F.pow("n", F.lit(power))).alias("total")).scalar()
-    return sizes.select("source_key", F.greatest(F.lit(1), F.round(ROUND_BLOCKS * F.pow("n", F.lit(power)) / total)).cast("int").alias("share"))
+    weight = F.pow("n", F.lit(power))
+    total, least = (sizes.agg(x).scalar() for x in (F.sum(weight), F.min(weight)))
+    blocks = F.greatest(F.lit(ROUND_BLOCKS[0]), F.least(F.lit(ROUND_BLOCKS[1]), SMALLEST_SHARE * total / least))
+    return sizes.select("source_key", F.greatest(F.lit(1), F.round(blocks * weight / total)).cast("int").alias("share"))
 
 
 def _schedule(counts: Column, places: Column) -> Column:

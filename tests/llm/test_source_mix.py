@@ -50,3 +50,11 @@ def test_default_shares_repeats_and_clashing_columns(spark):
     assert out.columns == docs.columns
     assert Counter(map(tuple, out.collect())) == Counter(map(tuple, docs.collect()))
     assert M.in_mixed_order(docs.limit(0)).count() == 0
+
+
+def test_a_large_source_among_many_small_ones_gets_its_weight(spark):
+    sizes = {"large": 20_000} | {f"small {i}": 100 for i in range(60)}
+    rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    out = M.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), block_rows=10).orderBy("mix_block", "mix_row").limit(5_000).collect()
+    target = 20_000 ** 0.7 / (20_000 ** 0.7 + 60 * 100 ** 0.7)
+    assert abs(sum(r.source == "large" for r in out) / 5_000 - target) < 0.01
