@@ -1,7 +1,7 @@
 """Changes to finished chains: late captures put at their place, and damaged histories chained anew.
 
 The incremental load only adds behind a brand's open version. These operators
-look at whole chains instead, but only at those of the brands concerned. Their
+look at whole chains instead (also to take versions out of them), but only at those of the brands concerned. Their
 windows are skew-safe (see :mod:`dimflow.operators.sequence`).
 """
 
@@ -67,12 +67,17 @@ def backfill_rows(history: DataFrame, late: DataFrame, spec: DimensionSpec = BRA
     return good.unionByName(judged.where("reason is not null").select(*good.columns))
 
 
+def _end(spec: DimensionSpec) -> Column:
+    """End of a version just before the next one of its chain."""
+    return F.when(F.col(f"next_{spec.version_id}").isNull(), spec.open_end_lit()).otherwise(F.col(f"next_{spec.updated}") - spec.tick())
+
+
 def _validity(seq: DataFrame, spec: DimensionSpec) -> dict[str, Column]:
     """Start and end of each row of a chain, from its own times and those of the next row."""
     vid, upd = spec.version_id, spec.updated
     return {
         spec.valid_from: F.when(F.col(f"prev_{vid}").isNull(), F.col(spec.created)).otherwise(F.col(upd)),
-        spec.valid_to: F.when(F.col(f"next_{vid}").isNull(), spec.open_end_lit()).otherwise(F.col(f"next_{upd}") - spec.tick()),
+        spec.valid_to: _end(spec),
     }
 
 
@@ -94,3 +99,82 @@ def rechained_history(versions: DataFrame, spec: DimensionSpec = BRAND) -> DataF
     chained = _validity(seq, spec) | {sk: F.col("first__id")}
     good = seq.select(*[chained.get(c, F.col(c)).alias(c) for c in spec.history_columns], "reason")
     return good.unionByName(judged.where("reason is not null"))
+
+
+def rolled_back_history(history: DataFrame, last: int, spec: DimensionSpec = BRAND) -> DataFrame:
+    """The history without the versions of batches above ``last``.
+
+    A version that a removed one had ended (their times meet, or both are NULL)
+    is ended by the brand's next remaining version instead, or open again if
+    there is none. Other validity and all keys stay. Brands without removed
+    versions pass unchanged, outside the windows.
+    """
+    key, vid, upd, end = spec.natural_key, spec.version_id, spec.updated, spec.valid_to
+    removed = F.col(spec.batch) > last
+    keys = history.where(removed).select(F.col(key).alias("_k")).distinct()
+    others = history.join(keys, F.col(key) == F.col("_k"), "left_anti").select(*spec.history_columns)
+    chains = history.join(keys, F.col(key) == F.col("_k"), "left_semi").select(*spec.history_columns)
+    cuts = found_cuts(chains, key, vid)
+    seq = scan_key_sequence(chains, key, vid, nxt=[upd, spec.batch], cuts=cuts)
+    ended = (F.col(f"next_{spec.batch}") > last) & F.col(end).eqNullSafe(F.col(f"next_{upd}") - spec.tick())
+    kept = seq.where(~removed).select(*spec.history_columns, F.coalesce(ended, F.lit(False)).alias("_ended"))
+    seq = scan_key_sequence(kept, key, vid, nxt=[upd], cuts=cuts)
+    to_time = F.when(~F.col("_ended"), F.col(end)).otherwise(_end(spec))
+    return others.unionByName(seq.select(*[to_time.alias(c) if c == end else F.col(c) for c in spec.history_columns]))
+
+
+def rolled_back_current(current: DataFrame, history: DataFrame, last: int, spec: DimensionSpec = BRAND) -> DataFrame:
+    """The current table without rows of batches above ``last``; their brands get the open version of the
+    rolled-back ``history``, if they have one."""
+    removed = current.where(F.col(spec.batch) > last).select(spec.natural_key).distinct()
+    opened = history.where(spec.is_open()).join(removed, spec.natural_key, "left_semi").select(*spec.current_columns)
+    return current.where(F.col(spec.batch) <= last).select(*spec.current_columns).unionByName(
+        opened.join(current.where(F.col(spec.batch) <= last).select(spec.surrogate_key), spec.surrogate_key, "left_anti")
+        .select(*spec.current_columns))
+
+
+def _first_versions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Each brand's first version id, which is its surrogate key after a repair."""
+    return history.groupBy(F.col(spec.natural_key).alias("_k")).agg(F.min(spec.version_id).alias("_first"))
+
+
+def merged_current(current: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
+    """One current row per brand: the newest by batch, time and key, under the brand's first version id.
+
+    Brands that the history lacks keep their key.
+    """
+    newest = F.max_by(F.struct(*spec.current_columns), F.struct(spec.batch, spec.updated, spec.surrogate_key))
+    rows = current.groupBy(F.col(spec.natural_key).alias("_key")).agg(newest.alias("row")).select("row.*")
+    rows = rows.join(_first_versions(history, spec), F.col(spec.natural_key) == F.col("_k"), "left")
+    return rows.select(*[F.coalesce("_first", c).alias(c) if c == spec.surrogate_key else F.col(c) for c in spec.current_columns])
+
+
+def replaced_keys(current: DataFrame, history: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
+    """``(old key, natural key, new key)`` of every surrogate key that the merge replaces, to re-key facts with."""
+    sk, key = spec.surrogate_key, spec.natural_key
+    used = history.select(sk, key).unionByName(current.select(sk, key)).distinct()
+    return (used.join(_first_versions(history, spec), F.col(key) == F.col("_k")).where(~F.col(sk).eqNullSafe(F.col("_first")))
+            .select(F.col(sk).alias(f"old_{sk}"), key, F.col("_first").alias(f"new_{sk}")))
+
+
+def compared_histories(old: DataFrame, new: DataFrame, spec: DimensionSpec = BRAND) -> DataFrame:
+    """Brands whose versions differ between two histories, with the number of versions for each difference.
+
+    Versions are matched by brand and version id. One held in several rows
+    differs if the sets of its keys, or of its validities, differ.
+    """
+    key, vid = spec.natural_key, spec.version_id
+    rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    keys, validity = F.struct(spec.surrogate_key), F.struct(spec.valid_from, spec.valid_to)
+
+    def held(new_side: bool, value: Column) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("_new") == new_side, value)))
+
+    versions = rows.groupBy(key, vid).agg(
+        F.bool_or(~F.col("_new")).alias("in_old"), F.bool_or("_new").alias("in_new"),
+        (held(False, keys) != held(True, keys)).alias("keys_differ"), (held(False, validity) != held(True, validity)).alias("validity_differs"))
+    both = F.col("in_old") & F.col("in_new")
+    counts = {"only_old": ~F.col("in_new"), "only_new": ~F.col("in_old"), "other_key": both & F.col("keys_differ"),
+              "other_validity": both & F.col("validity_differs")}
+    return (versions.groupBy(key).agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
+            .where(" + ".join(counts) + " > 0"))

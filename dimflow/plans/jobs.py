@@ -21,12 +21,13 @@ from dimflow.operators import batches as B
 from dimflow.operators import current as C
 from dimflow.operators import history as H
 from dimflow.operators import rework as R
+from dimflow.operators.analysis import surrogate_key_repair
 from dimflow.operators.sequence import found_cuts
-from dimflow.operators.tables import delete_matching
+from dimflow.operators.tables import delete_matching, update_where
 from dimflow.plans.runtime import stored
 from dimflow.plans.warehouse import Warehouse
 from dimflow.sources import change_files as CF
-from dimflow.sources.tables import HISTORY_SCHEMA
+from dimflow.sources.tables import CURRENT_SCHEMA, HISTORY_SCHEMA
 from dimflow.spec import BRAND, DimensionSpec
 
 
@@ -168,6 +169,41 @@ def run_late_backfill(wh: Warehouse, start: str | None = None, end: str | None =
     return wh.history()
 
 
+def run_rollback(wh: Warehouse, last: int, start: str | None = None, stop_after: str | None = None) -> DataFrame:
+    """Take all batches above ``last`` out of history and current table; returns the history after it.
+
+    Their history and current runs count as not finished, so the next load
+    repeats them. Tables and log change with one commit, and a stop before it
+    changes nothing. Without such batches nothing happens.
+    """
+    spec, audit = wh.spec, wh.audit()
+    later = F.col("transname").isin(spec.history_job, spec.current_job) & (F.col("status") == "end") & (F.col("id_batch") > last)
+    removed = F.col(spec.batch) > last
+    before, current = wh.history(), wh.current()
+    if audit.where(later).isEmpty() and before.where(removed).isEmpty() and current.where(removed).isEmpty():
+        return before
+    start = start or _now()
+    history = wh.write_whole_history(R.rolled_back_history(before, last, spec), last, start)
+    _step(stop_after, "history")
+    wh.write_current_run(R.rolled_back_current(current, history, last, spec), last, start)
+    _step(stop_after, "current")
+    log = update_where(audit, later, {"status": F.lit("start"), "errors": F.lit(None).cast("long"), "enddate": F.lit(None).cast("timestamp_ntz")})
+    own = A.run_rows(wh.spark, [(spec.rollback_job, last, start)])
+    wh.commit_audit(A.audit_stamp_end(A.audit_complete(A.audit_start(log, own), own), own, ts_literal(start)))
+    return wh.history()
+
+
+def merge_split_brands(history: DataFrame, current: DataFrame, target: str, spec: DimensionSpec = BRAND) -> DataFrame:
+    """Give every brand one surrogate key in both tables; returns the merged current table.
+
+    Writes ``history``, ``current`` and ``replaced_keys`` below ``target``, a new folder.
+    """
+    surrogate_key_repair(history, spec).write.parquet(f"{target}/history")
+    R.replaced_keys(current, history, spec).write.parquet(f"{target}/replaced_keys")
+    R.merged_current(current, history, spec).write.parquet(f"{target}/current")
+    return history.sparkSession.read.schema(CURRENT_SCHEMA).parquet(f"{target}/current")
+
+
 def repair_history(legacy: DataFrame, target: str, spec: DimensionSpec = BRAND) -> DataFrame:
     """Chain a damaged history anew and write it, the current table it gives and its bad rows below ``target``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators import batches as B
 from dimflow.operators import history as H
+from dimflow.operators.rework import compared_histories
 from dimflow.sources.tables import read_table
 from dimflow.spec import EXTRACT_JOB, HISTORY_JOB
 
@@ -85,6 +86,11 @@ def scd2_catch_up_sql_mode(spark, tables_dir) -> DataFrame:
     return H.scd2_catch_up_sql_mode_scan(hist, raw, pending_batch_ids(audit))
 
 
+def old_script_comparison(spark, tables_dir) -> DataFrame:
+    """Brands whose history after the pending batches differs between the legacy SQL load and this one."""
+    return compared_histories(scd2_catch_up_sql_mode(spark, tables_dir), scd2_catch_up(spark, tables_dir))
+
+
 def history_full_rebuild(spark, tables_dir) -> DataFrame:
     """The whole history rebuilt from the raw feed alone."""
     raw = read_table(spark, tables_dir, "brand_changes")

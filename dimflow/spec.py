@@ -47,6 +47,7 @@ class DimensionSpec:
     extract_job: str
     history_job: str
     current_job: str
+    rollback_job: str
 
     open_end: str = "3000-01-01 00:00:00"  # to_time of the open version
     tick_micros: int = 1  # gap between one version's end and the next start
@@ -94,6 +95,7 @@ TRACKED = (
 EXTRACT_JOB = "ops#set_time_bounds#raw_inc##"
 HISTORY_JOB = "raw_inc_ops#dim_brands_hist#dimension#dw.dim_brands_hist"
 CURRENT_JOB = "raw_inc_ops#dim_brands#dimension#dw.dim_brands"
+ROLLBACK_JOB = "dim_brands#rollback"
 
 BRAND = DimensionSpec(
     raw_columns=RAW_COLUMNS,
@@ -119,4 +121,5 @@ BRAND = DimensionSpec(
     extract_job=EXTRACT_JOB,
     history_job=HISTORY_JOB,
     current_job=CURRENT_JOB,
+    rollback_job=ROLLBACK_JOB,
 )

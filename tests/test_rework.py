@@ -162,3 +162,49 @@ def test_reconcile_finds_lost_and_distorted_captures(spark):
                                  raw_row(20, 1, "B", 1, 20), raw_row(25, 1, "not loaded", 2, 25), raw_row(9, 2, "other", 1, 9)], RAW_SCHEMA)
     got = analysis.history_source_reconcile(raw, history, spark.createDataFrame([(1,)], "dw_batch_id int"))
     assert sorted(map(tuple, got.collect())) == [(5, 1, 1, "no_version", None), (9, 2, 1, "no_version", None), (15, 1, 1, "differs", 10)]
+
+
+@pytest.mark.parametrize("stop", [None, "history", "current"])
+def test_rollback_and_load_again(spark, stop):
+    chain = [hist_row(10, 1, "a"), hist_row(11, 2, "x"), hist_row(12, 3, "only")]
+    raw = [raw_row(20, 1, "b", 2, 20), raw_row(30, 1, "c", 3, 30), raw_row(31, 2, "y", 3, 31), raw_row(40, 4, "new", 4, 40)]
+    wh = warehouse(spark, folder_of(spark, raw, chain, [1, 2, 3, 4], [1]))
+    jobs.run_dimension_load(wh, "2024-07-01 00:00:00")
+    loaded, current = spark_rows(wh.history()), spark_rows(wh.current())
+    if stop:
+        with pytest.raises(jobs.StopAfter):
+            jobs.run_rollback(wh, 2, stop_after=stop)
+        assert spark_rows(wh.history()) == loaded and spark_rows(wh.current()) == current
+    for _ in range(2):  # the second time, nothing changes
+        back = jobs.run_rollback(wh, 2, "2024-07-02 00:00:00")
+        assert shown(back) == [(10, 10, "a", 10, 20), (11, 11, "x", 11, None), (12, 12, "only", 12, None), (20, 10, "b", 20, None)]
+        assert sorted((r.ops_brand_id, r.brand_name) for r in wh.current().collect()) == [(1, "b"), (2, "x"), (3, "only")]
+        assert wh.audit().where(F.col("transname") == wh.spec.rollback_job).count() == 1
+        assert wh.audit().where((F.col("transname") == HISTORY_JOB) & (F.col("status") == "end")).agg(F.max("id_batch")).first()[0] == 2
+    jobs.run_dimension_load(wh, "2024-07-03 00:00:00")
+    assert spark_rows(wh.history()) == loaded and spark_rows(wh.current()) == current
+
+
+def test_merge_lists_replaced_keys_and_is_stable(spark):
+    history = spark.createDataFrame([hist_row(10, 1, "a"), hist_row(20, 1, "b", 2), hist_row(30, 2, "x")], HISTORY_SCHEMA)
+    rows = [(h[1], *h[2:10], *h[12:]) for h in (hist_row(10, 1, "a"), hist_row(20, 1, "b", 2), hist_row(30, 2, "x"), hist_row(40, 9, "no history"))]
+    current, target = spark.createDataFrame(rows, CURRENT_SCHEMA), tempfile.mkdtemp(prefix="merge-") + "/out"
+    merged = jobs.merge_split_brands(history, current, target)
+    before = {r.ops_brand_id: r.brand_id for r in current.collect()}
+    assert sorted((r.ops_brand_id, r.brand_id, r.brand_name) for r in merged.collect()) == [(1, 10, "b"), (2, 30, "x"), (9, before[9], "no history")]
+    keys = spark.read.parquet(f"{target}/replaced_keys").select("old_brand_id", "ops_brand_id", "new_brand_id")
+    old = {(r.brand_id, r.ops_brand_id) for df in (history, current) for r in df.collect()}
+    assert sorted(map(tuple, keys.collect())) == sorted((o, k, {1: 10, 2: 30}[k]) for o, k in old if k != 9 and o != {1: 10, 2: 30}[k])
+    repaired = spark.read.parquet(f"{target}/history")
+    assert spark_rows(R.merged_current(merged, repaired)) == spark_rows(merged) and R.replaced_keys(merged, repaired).isEmpty()
+
+
+def test_compared_histories_name_each_difference(spark):
+    same, moved, keyed, lost, twice = (list(hist_row(v, k, "n")) for v, k in ((1, 1), (2, 2), (3, 2), (4, 3), (5, 4)))
+    other_end, other_key = list(moved), list(keyed)
+    other_end[11], other_key[1] = None, 77
+    old = [same, moved, keyed, lost, twice, twice[:1] + [99] + twice[2:]]
+    new = [same, same, other_end, other_key, twice, [*hist_row(6, 5, "n")]]
+    frames = [spark.createDataFrame([tuple(r) for r in rows], HISTORY_SCHEMA) for rows in (old, new)]
+    assert sorted(map(tuple, R.compared_histories(*frames).collect())) == [(2, 0, 0, 1, 1), (3, 1, 0, 0, 0), (4, 0, 0, 1, 0), (5, 0, 1, 0, 0)]
+    assert R.compared_histories(frames[0], frames[0]).isEmpty()
