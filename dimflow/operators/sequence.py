@@ -12,8 +12,8 @@ rows lie and come out the same whenever a task runs again. The window runs per
 Every key is treated alike. One with few rows has no cut and is one segment;
 if no key has a cut, adaptive execution finds the table of cuts empty and
 drops the joins with it, which leaves the plain window. A load chains several
-scans, so it looks for cuts first (:func:`found_cuts`) and plans plain windows
-with one shuffle if there are none.
+scans, so it looks for long keys first (:func:`found_cuts`) and plans plain windows
+with one shuffle for all others.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.plans.runtime import stored
+
 SEGMENT_ROWS = 1 << 20  # mean rows per segment
+# Loads hold several windows over wide rows in memory at once, so their segments are shorter by this factor.
+LOAD_FACTOR = 16
 
 
 def sequence_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None = None) -> DataFrame:
@@ -37,10 +41,33 @@ def sequence_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None
             .agg(F.sort_array(F.collect_set(F.col(order).cast("long"))).alias("_sq_cuts")))
 
 
+def load_segment_rows() -> int:
+    """Mean rows per segment in loads; keys with fewer rows stay whole."""
+    return max(SEGMENT_ROWS // LOAD_FACTOR, 8)
+
+
 def found_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None = None) -> DataFrame | bool:
-    """The :func:`sequence_cuts` of ``df``, or False if no key has one (runs a job over two columns)."""
-    cuts = sequence_cuts(df, key, order, segment_rows)
-    return cuts if cuts.limit(1).count() else False
+    """The :func:`sequence_cuts` of keys with more than ``segment_rows`` rows, or False if there are none.
+
+    Runs jobs over two columns. Short keys that hold a cut by chance are left out,
+    so that all but a few long keys keep to plain windows.
+    """
+    limit = segment_rows or load_segment_rows()
+    cuts = sequence_cuts(df, key, order, limit)
+    if not cuts.limit(1).count():
+        return False
+    cuts = stored(cuts, "cuts")
+    same = F.col(key) == F.col("_k")
+    long = (df.join(F.broadcast(cuts.select(F.col(key).alias("_k"))), same, "left_semi").groupBy(F.col(key).alias("_k")).count()
+            .where(F.col("count") > limit))
+    cuts = stored(cuts.join(long, same, "left_semi"), "cuts")
+    return False if cuts.isEmpty() else cuts
+
+
+def of_long_keys(df: DataFrame, key: str, cuts: DataFrame, long: bool = True) -> DataFrame:
+    """Rows of the keys that have cuts, or of all others (with those without a key)."""
+    keys = F.broadcast(cuts.toDF("_k", "_sq_cuts").select("_k"))
+    return df.join(keys, F.col(key) == F.col("_k"), "left_semi" if long else "left_anti")
 
 
 def with_segments(df: DataFrame, key: str, order: str, cuts: DataFrame | bool) -> DataFrame:

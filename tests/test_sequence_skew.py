@@ -61,3 +61,11 @@ def test_reports_start_no_job_while_they_are_built(spark, sf0001):
     sequence.scan_key_sequence(history, "ops_brand_id", "brand_hist_id", prev=["deleted_at"])
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     spark.sparkContext.setJobGroup("rest", "")
+
+
+def test_short_keys_of_a_large_load_are_not_cut(spark, short_segments):
+    # 2,000 keys of five rows: many hold a row that could be a cut, but only the long key is cut.
+    rows = spark.range(10_000).select((F.col("id") % 2000).alias("k"), F.col("id").alias("o"))
+    assert sequence.found_cuts(rows, "k", "o") is False
+    long = spark.range(10_000, 10_200).select(F.lit(5000).cast("long").alias("k"), F.col("id").alias("o"))
+    assert [r.k for r in sequence.found_cuts(rows.unionByName(long), "k", "o").collect()] == [5000]
