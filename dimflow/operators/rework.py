@@ -164,7 +164,10 @@ def compared_histories(old: DataFrame, new: DataFrame, spec: DimensionSpec = BRA
     differs if the sets of its keys, or of its validities, differ.
     """
     key, vid = spec.natural_key, spec.version_id
-    rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    columns = [key, vid, spec.surrogate_key, spec.valid_from, spec.valid_to]
+    rows = old.select(*columns, F.lit(False).alias("_new")).unionByName(new.select(*columns, F.lit(True).alias("_new")))
+    # Shuffled before they are collected: sets in shuffle files take several times the space of the plain columns.
+    rows = rows.repartition(key, vid)
     keys, validity = F.struct(spec.surrogate_key), F.struct(spec.valid_from, spec.valid_to)
 
     def held(new_side: bool, value: Column) -> Column:
@@ -176,5 +179,6 @@ def compared_histories(old: DataFrame, new: DataFrame, spec: DimensionSpec = BRA
     both = F.col("in_old") & F.col("in_new")
     counts = {"only_old": ~F.col("in_new"), "only_new": ~F.col("in_old"), "other_key": both & F.col("keys_differ"),
               "other_validity": both & F.col("validity_differs")}
-    return (versions.groupBy(key).agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
-            .where(" + ".join(counts) + " > 0"))
+    # Most versions are equal; they are left out before the versions of a brand meet.
+    found = versions.select(key, *[c.alias(name) for name, c in counts.items()]).where(" or ".join(counts))
+    return found.groupBy(key).agg(*[F.count_if(name).alias(name) for name in counts])
