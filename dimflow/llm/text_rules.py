@@ -31,13 +31,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 16  # hashed n-grams of a kind; bounds the model whatever the corpus
-TRUSTED_TEXTS = 20_000  # at most so many trusted texts are learned from
 PRIOR = 0.25  # weight of the raw corpus in the trusted multinomial
 # The threshold lies below the lowest trusted texts, by their distance from the middle ones.
 LOW_SHARE = 0.01
 MARGIN = 2.0
 LEAST_SPREAD = 0.2
-THRESHOLD_TEXTS = 2_000  # at most so many trusted texts are scored for it
 
 PIECE = 1 << 16  # characters whose inner n-grams are listed at a time
 
@@ -129,11 +127,10 @@ def _bucket(*parts: Column) -> Column:
 def fit_ratios(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> RatioModel:
     """Log-likelihood ratio of each bucket, trusted texts against the whole corpus.
 
-    ``trusted_ids`` has one column of ids, of which at most ``TRUSTED_TEXTS``
-    are used, chosen by hash. All of ``docs`` is counted.
+    ``trusted_ids`` has one column of ids. All of ``docs`` is counted, and all
+    trusted texts are learned from and scored for the threshold.
     """
-    ids = trusted_ids.toDF("_trusted").dropna().distinct()
-    ids = F.broadcast(ids.orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_TEXTS))
+    ids = F.broadcast(trusted_ids.toDF("_trusted").dropna().distinct())  # far smaller than the texts, which stay where they are
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     marked = texts.join(ids, F.col("_id") == F.col("_trusted"), "left").select(
         _words(F.coalesce("_text", F.lit(""))).alias("w"), F.col("_trusted").isNotNull().cast("int").alias("t"))
@@ -146,9 +143,8 @@ def fit_ratios(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
               .groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")))
     around, inner = _ratios(gaps.collect()), _ratios(inside.collect())  # at most one row per bucket
     model = RatioModel(around, inner, -math.inf)
-    some = F.broadcast(trusted_ids.toDF("_trusted").dropna().distinct().orderBy(F.xxhash64("_trusted"), "_trusted").limit(THRESHOLD_TEXTS))
-    trusted = (texts.join(some, F.col("_id") == F.col("_trusted")).select(F.coalesce("_text", F.lit("")).alias("t"))
-               .select(ngram_ratio(F.col("t"), _words(F.col("t")), model).alias("r")))
+    trusted = (texts.join(ids, F.col("_id") == F.col("_trusted")).select(F.coalesce("_text", F.lit("")).alias("t"))
+               .select(F.round(ngram_ratio(F.col("t"), _words(F.col("t")), model), 4).alias("r")))  # rounded, so that few values are counted
     low, middle = trusted.agg(F.percentile("r", F.array(F.lit(LOW_SHARE), F.lit(0.5)))).first()[0] or (-math.inf, 0.0)
     return replace(model, threshold=low - MARGIN * (middle - low + LEAST_SPREAD) if low > -math.inf else low)
 

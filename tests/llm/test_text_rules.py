@@ -58,6 +58,14 @@ def test_junk_inside_long_words_is_rejected(spark):
     assert sorted(r.doc_id for r in judged.where("kept").collect()) == list(range(200))
 
 
+def test_every_trusted_text_counts(spark):
+    # If all texts are trusted, no n-gram is likelier in either set, however many texts there are.
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.hex(F.xxhash64("id")), F.hex("id")).alias("text"))
+    model = R.fit_ratios(docs, docs.select("doc_id"))
+    absent = R.math.log(R.PRIOR / (1 + R.PRIOR))
+    assert {round(x, 9) for x in model.gaps + model.inside} == {0.0, round(absent, 9)}
+
+
 def plain_ratio(text, model, bucket):
     """Mean ratio of the two kinds of n-grams, one n-gram after the other."""
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
