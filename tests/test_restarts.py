@@ -121,3 +121,15 @@ def test_timestamps_as_text_do_not_depend_on_the_session_zone(spark):
             assert tuple(times.select(*map(format_ts, "abc")).first()) == ("2024-03-10 02:30:00.000000", "2024-03-10 02:30:00.001200", None)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stream_load_writes_all_batches_with_one_job(spark, sf0001, monkeypatch):
+    written = []
+    write = Warehouse.write_history_runs
+    monkeypatch.setattr(Warehouse, "write_history_runs", lambda wh, rows, batches, start: written.append(batches) or write(wh, rows, batches, start))
+    wh = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="wh-"))
+    before = wh.audit().where(F.col("transname") == wh.spec.history_job).where("status = 'end'").count()
+    jobs.run_history_by_batch(wh, judge_together=True)
+    done = wh.audit().where(F.col("transname") == wh.spec.history_job).where("status = 'end'").count() - before
+    assert [len(w) for w in written] == [done] and done > 1
+    assert len(wh._audit_versions()) == done + 2  # all starts, an end mark per batch, and the last end time
