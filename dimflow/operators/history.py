@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import normalize_name, same_state
-from dimflow.operators.sequence import found_cuts, of_long_keys, scan_key_sequence, with_segments
+from dimflow.operators.sequence import found_cuts, of_long_keys, scan_key_sequence, spread, with_segments
 from dimflow.plans.runtime import stored
 from dimflow.sources.tables import HISTORY_SCHEMA
 from dimflow.spec import BRAND, DimensionSpec
@@ -139,6 +139,8 @@ def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, cuts: Data
         "_ord": F.when(F.col("_o"), F.col(vid) - F.lit(OPEN_FIRST)).otherwise(F.col(vid)),
         "_ob": F.when(F.col("_o"), F.col(spec.batch)),
     })
+    if cuts is False:
+        u = spread(u, rows.count(), key)
     seq = scan_key_sequence(u, key, "_ord", prev=["_o"], max_before=[upd, "_ob"],
                             first=["_o", spec.surrogate_key], cuts=cuts)
     reason = (F.when(F.col(upd).isNull(), F.lit("null_updated_at"))
@@ -259,11 +261,13 @@ def irregular_brands(rows: DataFrame, history: DataFrame, spec: DimensionSpec =
     one pass than batch by batch. Works on one row per (brand, batch).
     """
     rk, v, b = spec.raw_key, spec.raw_version, spec.raw_batch
-    per = rows.groupBy(rk, b).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    n = rows.count()
+    per = spread(rows.select(rk, b, v), n, rk, b).groupBy(rk, b).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    per = spread(per, n, rk)
     o = (open_versions(history, spec).groupBy(spec.natural_key)
          .agg(F.max(spec.version_id).alias("_open_id"), F.max(spec.batch).alias("_open_batch"))
          .withColumnRenamed(spec.natural_key, rk))
-    per = per.join(o, rk, "left").where(F.col("_open_batch").isNull() | (F.col(b) > F.col("_open_batch")))
+    per = per.join(spread(o, n, rk), rk, "left").where(F.col("_open_batch").isNull() | (F.col(b) > F.col("_open_batch")))
     w = Window.partitionBy(rk).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     chk = per.withColumn("_top", F.greatest(F.max("_hi").over(w), F.col("_open_id")))
     return chk.where(F.col("_lo") <= F.col("_top")).select(F.col(rk).alias(spec.natural_key)).distinct()
@@ -353,7 +357,9 @@ def load_rows_by_batch(history: DataFrame, raw: DataFrame, batches: list[int], s
     rows = rechain(history, raw, batches, spec, with_bad=True)
     rows = stored(rows.where(F.col("_changed") | F.col("reason").isNotNull()).drop("_changed"), "chained")
     good = rows.where("reason is null").withColumn("_since", F.when(~F.col("_old"), -F.col(b)))  # negative, so that the largest is the first
-    seq = scan_key_sequence(good, key, vid, nxt=[b], max_all=["_since"], cuts=found_cuts(good, key, vid))
+    cuts = found_cuts(good, key, vid)
+    good = spread(good, rows.count(), key) if cuts is False else good
+    seq = scan_key_sequence(good, key, vid, nxt=[b], max_all=["_since"], cuts=cuts)
     later = ~F.col("_old") & F.coalesce(F.col(f"next_{b}") > F.col(b), F.lit(False))
     own = F.struct(F.when(F.col("_old"), -F.col("max_all__since")).otherwise(F.col(b)).alias("_run"), F.col("_old").alias("_is_old"),
                    F.when(later, spec.open_end_lit()).otherwise(F.col(end)).alias("_end"))

@@ -28,6 +28,7 @@ from dimflow.plans.runtime import stored
 SEGMENT_ROWS = 1 << 20  # mean rows per segment
 # Loads hold several windows over wide rows in memory at once, so their segments are shorter by this factor.
 LOAD_FACTOR = 16
+TASK_ROWS = 1 << 18  # rows that a task of a load sorts in memory at a time
 
 
 def sequence_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None = None) -> DataFrame:
@@ -64,6 +65,17 @@ def found_cuts(df: DataFrame, key: str, order: str, segment_rows: int | None = N
     return False if cuts.isEmpty() else cuts
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` partitioned by ``keys``, about ``TASK_ROWS`` of its ``rows`` to a task, for windows and joins that follow.
+
+    A table that the session's usual partitions hold anyway comes back as it is. In
+    larger ones their number grows with the rows, so that the memory of a task does not.
+    """
+    spark = df.sparkSession
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(-(-rows // TASK_ROWS), *keys) if rows > usual * TASK_ROWS else df
+
+
 def of_long_keys(df: DataFrame, key: str, cuts: DataFrame, long: bool = True) -> DataFrame:
     """Rows of the keys that have cuts, or of all others (with those without a key)."""
     keys = F.broadcast(cuts.toDF("_k", "_sq_cuts").select("_k"))

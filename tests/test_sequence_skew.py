@@ -69,3 +69,15 @@ def test_short_keys_of_a_large_load_are_not_cut(spark, short_segments):
     assert sequence.found_cuts(rows, "k", "o") is False
     long = spark.range(10_000, 10_200).select(F.lit(5000).cast("long").alias("k"), F.col("id").alias("o"))
     assert [r.k for r in sequence.found_cuts(rows.unionByName(long), "k", "o").collect()] == [5000]
+
+
+def test_tasks_of_a_load_do_not_grow_with_it(spark, sf0001, monkeypatch):
+    rows = spark.range(5000).select((F.col("id") % 700).alias("k"))
+    assert sequence.spread(rows, 5000, "k") is rows
+    whole = spark_rows(history_load.history_full_rebuild(spark, sf0001))
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    assert sequence.spread(rows, 5000, "k").rdd.getNumPartitions() == 50
+    plan = history_load.history_full_rebuild(spark, sf0001)
+    feed = spark.read.parquet(f"{sf0001}/brand_changes.parquet").count()
+    assert f"{-(-feed // 100)}), REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(plan) == whole
