@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import normalize_name, same_state
-from dimflow.operators.sequence import found_cuts, of_long_keys, scan_key_sequence, spread, with_segments
+from dimflow.operators.sequence import found_cuts, of_long_keys, scan_key_sequence, spread, spread_segments, with_segments
 from dimflow.plans.runtime import stored
 from dimflow.sources.tables import HISTORY_SCHEMA
 from dimflow.spec import BRAND, DimensionSpec
@@ -139,8 +139,7 @@ def _judged(history: DataFrame, rows: DataFrame, spec: DimensionSpec, cuts: Data
         "_ord": F.when(F.col("_o"), F.col(vid) - F.lit(OPEN_FIRST)).otherwise(F.col(vid)),
         "_ob": F.when(F.col("_o"), F.col(spec.batch)),
     })
-    if cuts is False:
-        u = spread(u, rows.count(), key)
+    u = spread_segments(u, rows.count(), key, "_ord", cuts)
     seq = scan_key_sequence(u, key, "_ord", prev=["_o"], max_before=[upd, "_ob"],
                             first=["_o", spec.surrogate_key], cuts=cuts)
     reason = (F.when(F.col(upd).isNull(), F.lit("null_updated_at"))
@@ -210,13 +209,17 @@ def _rechained(history: DataFrame, rows: DataFrame, spec: DimensionSpec, with_ba
     cand = j.where(F.col("_o") | (~F.col("_copy") & F.col("reason").isNull()
                                   & (F.col("_open_batch").isNull()
                                      | (F.col(spec.batch) > F.col("_open_batch")))))
-    cand = with_segments(cand.select(*spec.history_columns, "_o", "_open_sk"), key, vid, cuts)
+    cand = cand.select(*spec.history_columns, "_o", "_open_sk")
+    if cuts is not False:  # plain windows keep the partitions they have
+        cand = spread_segments(cand, cand.count(), key, vid, cuts)
 
     seq = scan_key_sequence(cand, key, vid, prev=list(spec.tracked), cuts=cuts)
     kept = (seq.where(F.col("_o") | F.col(f"prev_{vid}").isNull()
                       | ~same_state("prev_", "", spec.tracked))
             .select(*cand.columns))
     kept = kept_once(kept, "long-kept")
+    if cuts is not False:
+        kept = spread_segments(kept, kept.count(), key, vid, cuts)
 
     sk = spec.surrogate_key
     seq2 = scan_key_sequence(kept.withColumn("_new", ~F.col("_o")), key, vid,
@@ -358,7 +361,7 @@ def load_rows_by_batch(history: DataFrame, raw: DataFrame, batches: list[int], s
     rows = stored(rows.where(F.col("_changed") | F.col("reason").isNotNull()).drop("_changed"), "chained")
     good = rows.where("reason is null").withColumn("_since", F.when(~F.col("_old"), -F.col(b)))  # negative, so that the largest is the first
     cuts = found_cuts(good, key, vid)
-    good = spread(good, rows.count(), key) if cuts is False else good
+    good = spread_segments(good, rows.count(), key, vid, cuts)
     seq = scan_key_sequence(good, key, vid, nxt=[b], max_all=["_since"], cuts=cuts)
     later = ~F.col("_old") & F.coalesce(F.col(f"next_{b}") > F.col(b), F.lit(False))
     own = F.struct(F.when(F.col("_old"), -F.col("max_all__since")).otherwise(F.col(b)).alias("_run"), F.col("_old").alias("_is_old"),

@@ -76,6 +76,15 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(-(-rows // TASK_ROWS), *keys) if rows > usual * TASK_ROWS else df
 
 
+def spread_segments(df: DataFrame, rows: int, key: str, order: str, cuts: DataFrame | bool) -> DataFrame:
+    """``df`` with the column of :func:`with_segments`, partitioned by segment as in :func:`spread`.
+
+    So a task holds no more rows of long keys than of others.
+    """
+    df = df if "_sq_seg" in df.columns else with_segments(df, key, order, cuts)
+    return spread(df, rows, key, *([] if cuts is False else ["_sq_seg"]))
+
+
 def of_long_keys(df: DataFrame, key: str, cuts: DataFrame, long: bool = True) -> DataFrame:
     """Rows of the keys that have cuts, or of all others (with those without a key)."""
     keys = F.broadcast(cuts.toDF("_k", "_sq_cuts").select("_k"))

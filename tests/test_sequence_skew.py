@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dimflow.operators import sequence
+from dimflow.operators import history, sequence
 from dimflow.operators.raw import surrogate_key_lookup_as_of
 from dimflow.queries import history_load, reports
+from dimflow.sources.tables import HISTORY_SCHEMA, RAW_SCHEMA
+from dimflow.spec import BRAND
 from helpers import spark_rows
 
 
@@ -81,3 +83,16 @@ def test_tasks_of_a_load_do_not_grow_with_it(spark, sf0001, monkeypatch):
     feed = spark.read.parquet(f"{sf0001}/brand_changes.parquet").count()
     assert f"{-(-feed // 100)}), REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString()
     assert spark_rows(plan) == whole
+
+
+def test_one_long_brand_is_spread_over_tasks(spark, short_segments, monkeypatch):
+    # 2,000 captures of one brand, a second apart; made up for the test.
+    when = F.timestamp_seconds(F.col("id")).cast("timestamp_ntz")
+    known = {"dw_id": F.col("id"), "id": F.lit(1), "name": F.concat(F.lit("n"), "id"), "dw_batch_id": F.lit(1), "created_at": when, "updated_at": when}
+    rows = spark.range(2000).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
+    whole = spark_rows(history.history_full_rebuild(rows))
+    assert len(whole) == 2000
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    judged = history._judged(spark.createDataFrame([], HISTORY_SCHEMA), rows, BRAND, sequence.found_cuts(rows, "id", "dw_id"))
+    assert judged.select(F.spark_partition_id()).distinct().count() == 20
+    assert spark_rows(history.history_full_rebuild(rows)) == whole
