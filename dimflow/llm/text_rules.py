@@ -19,6 +19,7 @@ repeated rows are judged alike.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -30,14 +31,15 @@ from dimflow.plans.runtime import stored
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
-BUCKETS = 1 << 16  # hashed n-grams of a kind; bounds the model whatever the corpus
+BUCKETS = 1 << 16  # hashed n-grams of a kind, a power of two; bounds the model whatever the corpus
 PRIOR = 0.25  # weight of the raw corpus in the trusted multinomial
 # The threshold lies below the lowest trusted texts, by their distance from the middle ones.
 LOW_SHARE = 0.01
 MARGIN = 2.0
 LEAST_SPREAD = 0.2
 
-PIECE = 1 << 16  # characters whose inner n-grams are listed at a time
+LONG_WORD = 256  # characters up to which n-grams are cut out of a word by position
+PIECE = 1 << 16  # characters of a longer word whose n-grams are listed at a time
 
 # Matches look ahead for the n-gram and take its first character, so that the next n-gram may overlap it.
 _INSIDE = r"(?s)(?=([^\x20\x09-\x0D]{3}))."
@@ -121,18 +123,33 @@ def inner_ngrams(text: Column) -> Column:
 
 
 def _bucket(*parts: Column) -> Column:
-    return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    return F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def fit_ratios(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> RatioModel:
     """Log-likelihood ratio of each bucket, trusted texts against the whole corpus.
 
     ``trusted_ids`` has one column of ids. All of ``docs`` is counted, and all
-    trusted texts are learned from and scored for the threshold.
+    trusted texts are learned from and scored for the threshold. To judge
+    ``docs`` itself, :func:`judge_corpus` scores each text only once.
     """
-    ids = F.broadcast(trusted_ids.toDF("_trusted").dropna().distinct())  # far smaller than the texts, which stay where they are
+    model = _counted_ratios(docs, trusted_ids, doc_id, text)
+    trusted = _of_trusted(docs, trusted_ids, doc_id).select(F.coalesce(text, F.lit("")).alias("t"))
+    return replace(model, threshold=_threshold(trusted.select(ngram_ratio(_words(F.col("t")), model).alias("ngram_ratio"))))
+
+
+def _ids(trusted_ids: DataFrame) -> DataFrame:
+    return F.broadcast(trusted_ids.toDF("_trusted").dropna().distinct())  # far smaller than the texts, which stay where they are
+
+
+def _of_trusted(docs: DataFrame, trusted_ids: DataFrame, doc_id: str) -> DataFrame:
+    return docs.join(_ids(trusted_ids), F.col(doc_id) == F.col("_trusted"), "left_semi")
+
+
+def _counted_ratios(docs: DataFrame, trusted_ids: DataFrame, doc_id: str, text: str) -> RatioModel:
+    """The model without a threshold: it rejects nothing."""
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    marked = texts.join(ids, F.col("_id") == F.col("_trusted"), "left").select(
+    marked = texts.join(_ids(trusted_ids), F.col("_id") == F.col("_trusted"), "left").select(
         _words(F.coalesce("_text", F.lit(""))).alias("w"), F.col("_trusted").isNotNull().cast("int").alias("t"))
     # For explode, the optimizer would add a filter that computes the words a second time.
     sums = [F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted")]
@@ -142,11 +159,14 @@ def fit_ratios(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
     inside = (parts.select("raw", "trusted", F.explode_outer(inner_ngrams(F.col("part"))).alias("ngram")).where("ngram is not null")
               .groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")))
     around, inner = _ratios(gaps.collect()), _ratios(inside.collect())  # at most one row per bucket
-    model = RatioModel(around, inner, -math.inf)
-    trusted = (texts.join(ids, F.col("_id") == F.col("_trusted")).select(F.coalesce("_text", F.lit("")).alias("t"))
-               .select(F.round(ngram_ratio(F.col("t"), _words(F.col("t")), model), 4).alias("r")))  # rounded, so that few values are counted
-    low, middle = trusted.agg(F.percentile("r", F.array(F.lit(LOW_SHARE), F.lit(0.5)))).first()[0] or (-math.inf, 0.0)
-    return replace(model, threshold=low - MARGIN * (middle - low + LEAST_SPREAD) if low > -math.inf else low)
+    return RatioModel(around, inner, -math.inf)
+
+
+def _threshold(trusted: DataFrame) -> float:
+    """The least ``ngram_ratio`` that passes, from those of all trusted texts."""
+    ratio = F.round("ngram_ratio", 4)  # rounded, so that few values are counted
+    low, middle = trusted.agg(F.percentile(ratio, F.array(F.lit(LOW_SHARE), F.lit(0.5)))).first()[0] or (-math.inf, 0.0)
+    return low - MARGIN * (middle - low + LEAST_SPREAD) if low > -math.inf else low
 
 
 def _ratios(counts: list[Row]) -> list[float]:
@@ -165,31 +185,56 @@ def _numbers(values: list[float]) -> Column:
     return F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>")
 
 
-def _sum_of(buckets: Column, ratios: list[float]) -> Column:
+def _sum_of(items: Column, ratios: list[float], bucket: Callable[[Column], Column] = lambda b: b, start: Column | None = None) -> Column:
     model = _numbers([round(x, 4) for x in ratios])
-    return F.aggregate(buckets, F.lit(0.0), lambda a, b: a + F.get(model, b))
+    return F.aggregate(items, F.lit(0.0) if start is None else start, lambda a, x: a + F.get(model, bucket(x)))
+
 
+def _inner_sum(words: Column, ratios: list[float]) -> Column:
+    """Sum over the n-grams inside words.
 
-def _inner_sum(text: Column, ratios: list[float]) -> Column:
-    """Sum over the n-grams inside words; pieces share two characters, so that each n-gram begins in one of them."""
-    pieces = F.sequence(F.lit(0), F.floor(F.length(text) / PIECE).cast("int"))
+    They are cut out by position, which is quickest but counts characters from the
+    start of the word. So long words are matched by a pattern, in pieces that share
+    two characters, so that each n-gram begins in one of them.
+    """
+    def of_long(total: Column, word: Column) -> Column:
+        pieces = F.sequence(F.lit(0), F.floor(F.length(word) / PIECE).cast("int"))
+        return F.aggregate(pieces, total, lambda a, i: _sum_of(
+            inner_ngrams(F.substring(word, i * PIECE + 1, F.lit(PIECE + 2))), ratios, _bucket, a))
 
-    def of_piece(i: Column) -> Column:
-        return _sum_of(F.transform(inner_ngrams(F.substring(text, i * PIECE + 1, F.lit(PIECE + 2))), lambda g: _bucket(g)), ratios)
+    def of_word(total: Column, word: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(word) - 2)
+        short = _sum_of(starts, ratios, lambda i: _bucket(F.substring(word, i, F.lit(3))), total)
+        return F.when(F.length(word) < 3, total).when(F.length(word) <= LONG_WORD, short).otherwise(of_long(total, word))
 
-    return F.aggregate(pieces, F.lit(0.0), lambda a, i: a + of_piece(i))
+    return F.aggregate(words, F.lit(0.0), of_word)
 
 
-def ngram_ratio(text: Column, words: Column, model: RatioModel) -> Column:
+def ngram_ratio(words: Column, model: RatioModel) -> Column:
     """Mean ratio of a text's n-grams, of the kind that has the lower one; a kind without n-grams has 0."""
     n_inside = F.aggregate(words, F.lit(0), lambda a, x: a + F.greatest(F.length(x) - 2, F.lit(0)))
     return F.least(F.coalesce(F.try_divide(_sum_of(gap_buckets(words), model.gaps), F.size(words) - 1), F.lit(0.0)),
-                   F.coalesce(F.try_divide(_inner_sum(text, model.inside), n_inside), F.lit(0.0)))
+                   F.coalesce(F.try_divide(_inner_sum(words, model.inside), n_inside), F.lit(0.0)))
 
 
 def judge_texts(docs: DataFrame, model: RatioModel, text: str = "text") -> DataFrame:
     """Add the counts of :func:`text_counts`, ``ngram_ratio`` (the lower mean of the two kinds) and ``kept``."""
+    return _with_verdict(_scored(docs, model, text), model.threshold)
+
+
+def judge_corpus(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Judge ``docs`` by what :func:`fit_ratios` learns from it; the columns are those of :func:`judge_texts` without the text.
+
+    Every text is scored once. The scores are stored, and the threshold is taken from them.
+    """
+    scored = stored(_scored(docs, _counted_ratios(docs, trusted_ids, doc_id, text), text).drop(text), "text-scores")
+    return _with_verdict(scored, _threshold(_of_trusted(scored, trusted_ids, doc_id)))
+
+
+def _scored(docs: DataFrame, model: RatioModel, text: str) -> DataFrame:
     judged, words = _counted(docs, text)
-    judged = judged.withColumn("ngram_ratio", computed_once(
-        ngram_ratio(F.coalesce(text, F.lit("")), F.col(words), model))).drop(words)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("ngram_ratio") >= model.threshold))
+    return judged.withColumn("ngram_ratio", computed_once(ngram_ratio(F.col(words), model))).drop(words)
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("ngram_ratio") >= threshold))

@@ -66,6 +66,35 @@ def test_every_trusted_text_counts(spark):
     assert {round(x, 9) for x in model.gaps + model.inside} == {0.0, round(absent, 9)}
 
 
+def test_a_corpus_is_judged_as_by_its_model(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(1, 8))) for _ in range(60)]
+    texts = [" ".join(rng.choice(words) + "#" * (i % 9 == 0) for _ in range(40 + i)) for i in range(90)]
+    # Ids may repeat or be missing, and so may texts.
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[4]), (None, texts[5]), (6, None), (7, "")], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(60) if i % 9] + [(None,), (5,)], "id long")
+    once = R.judge_corpus(docs, trusted)
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" not in plan and "regexp" not in plan  # scores are read, not computed again
+    twice = R.judge_texts(docs, R.fit_ratios(docs, trusted)).drop("text")
+    assert once.columns == twice.columns
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+    assert {r.kept for r in once.collect()} == {True, False}
+
+
+def test_long_words_are_scored_like_short_ones(spark, monkeypatch):
+    rng = random.Random(13)
+    texts = [" ".join("".join(rng.choice("abcdé👍") for _ in range(n)) for n in (1, 2, 3, 4, 5, 15, 16, 17, 18, 33, 250 + i)) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = R.fit_ratios(docs, docs.where("doc_id < 6").select("doc_id"))
+    by_position = {r.doc_id: r.ngram_ratio for r in R.judge_texts(docs, model).collect()}
+    monkeypatch.setattr(R, "LONG_WORD", 4)
+    monkeypatch.setattr(R, "PIECE", 16)
+    by_pattern = {r.doc_id: r.ngram_ratio for r in R.judge_texts(docs, model).collect()}
+    assert len(set(by_position.values())) > 6
+    assert all(abs(by_position[i] - by_pattern[i]) < 1e-9 for i in by_position)
+
+
 def plain_ratio(text, model, bucket):
     """Mean ratio of the two kinds of n-grams, one n-gram after the other."""
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
